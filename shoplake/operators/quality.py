@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+
+from shoplake.functions import sqltext as _q
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from shoplake.datasets import CLICKS, TRANSACTIONS, USERS, Dataset
@@ -120,3 +122,45 @@ def reject_reason_breakdown(users: DataFrame, transactions: DataFrame, clicks: D
     return (reject_reasons(users, USERS, F.col("landed_on"))
             .unionByName(reject_reasons(transactions, TRANSACTIONS, F.col("landed_on")))
             .unionByName(reject_reasons(clicks, CLICKS, utc_date("arrival_ts"))))
+
+
+# Reference SQL (DuckDB dialect) stating what the functions above return.
+
+VALID_USERS_SQL = f"SELECT {_q.USERS_COLUMNS} FROM shop_users WHERE {_q.USERS_RULE}"
+VALID_TRANSACTIONS_SQL = f"SELECT {_q.TRANSACTIONS_COLUMNS} FROM shop_transactions WHERE {_q.TRANSACTIONS_RULE}"
+VALID_CLICKS_SQL = f"SELECT {_q.CLICKS_COLUMNS} FROM clickstream WHERE {_q.CLICKS_RULE}"
+REJECTED_USERS_SQL = (f"SELECT DISTINCT {_q.USERS_COLUMNS} FROM shop_users "
+                      f"WHERE NOT coalesce({_q.USERS_RULE}, false)")
+REJECTED_TRANSACTIONS_SQL = (f"SELECT DISTINCT {_q.TRANSACTIONS_COLUMNS} FROM shop_transactions "
+                             f"WHERE NOT coalesce({_q.TRANSACTIONS_RULE}, false)")
+REJECTED_CLICKS_SQL = (f"SELECT DISTINCT {_q.CLICKS_COLUMNS} FROM clickstream "
+                       f"WHERE NOT coalesce({_q.CLICKS_RULE}, false)")
+QUALITY_SUMMARY_SQL = f"""
+SELECT 'users' AS dataset,
+       (SELECT count(*) FROM shop_users WHERE {_q.USERS_RULE}) AS valid_count,
+       (SELECT count(*) FROM ({REJECTED_USERS_SQL})) AS invalid_count
+UNION ALL
+SELECT 'transactions',
+       (SELECT count(*) FROM shop_transactions WHERE {_q.TRANSACTIONS_RULE}),
+       (SELECT count(*) FROM ({REJECTED_TRANSACTIONS_SQL}))
+UNION ALL
+SELECT 'clickstream',
+       (SELECT count(*) FROM clickstream WHERE {_q.CLICKS_RULE}),
+       (SELECT count(*) FROM ({REJECTED_CLICKS_SQL}))
+"""
+REJECT_REASON_BREAKDOWN_SQL = """
+WITH flags AS (
+  SELECT 'users' AS dataset, landed_on AS landed_date, 'user_id_null' AS reason, user_id IS NULL AS bad FROM shop_users
+  UNION ALL SELECT 'users', landed_on, 'age_not_positive', NOT coalesce(age > 0, false) FROM shop_users
+  UNION ALL SELECT 'users', landed_on, 'signup_date_length', NOT coalesce(length(signup_date) = 10, false) FROM shop_users
+  UNION ALL SELECT 'transactions', landed_on, 'price_not_positive', NOT coalesce(price > 0, false) FROM shop_transactions
+  UNION ALL SELECT 'transactions', landed_on, 'quantity_not_positive', NOT coalesce(quantity > 0, false) FROM shop_transactions
+  UNION ALL SELECT 'transactions', landed_on, 'total_mismatch',
+            NOT coalesce(abs(total - price * quantity) <= 0.05 * total, false) FROM shop_transactions
+  UNION ALL SELECT 'clickstream', CAST(arrival_ts AT TIME ZONE 'UTC' AS DATE), 'event_id_null', event_id IS NULL FROM clickstream
+  UNION ALL SELECT 'clickstream', CAST(arrival_ts AT TIME ZONE 'UTC' AS DATE), 'user_id_null', user_id IS NULL FROM clickstream
+  UNION ALL SELECT 'clickstream', CAST(arrival_ts AT TIME ZONE 'UTC' AS DATE), 'ts_short',
+            NOT coalesce(length(ts) >= 20, false) FROM clickstream
+)
+SELECT dataset, landed_date, reason, count(*) AS rows FROM flags WHERE bad GROUP BY ALL
+"""

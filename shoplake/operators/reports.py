@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplake.functions import sqltext as _q
+
 from shoplake.datasets import CLICKS, TRANSACTIONS, USERS
 from shoplake.functions.money import cents, finite
 from shoplake.functions.text import label
@@ -51,20 +53,6 @@ def revenue_by_country(transactions: DataFrame, users: DataFrame) -> DataFrame:
             .orderBy(F.desc_nulls_last("revenue"), F.asc_nulls_last("country")))
 
 
-REVENUE_BY_COUNTRY_SQL = """
-WITH t AS (
-  SELECT user_id, total FROM shop_transactions
-  WHERE price > 0 AND quantity > 0
-    AND (isnan(total) OR abs(total - price * quantity) <= 0.05 * total)
-), u AS (
-  SELECT user_id, country FROM shop_users
-  WHERE user_id IS NOT NULL AND age > 0 AND length(signup_date) = 10
-)
-SELECT u.country,
-       CAST(sum(CASE WHEN isfinite(t.total) THEN CAST(t.total AS DECIMAL(18,2)) END) AS DOUBLE) AS revenue
-FROM t JOIN u ON t.user_id = u.user_id
-GROUP BY u.country
-"""
 
 
 def revenue_by_country_current(transactions: DataFrame, users: DataFrame) -> DataFrame:
@@ -201,17 +189,6 @@ def peak_hours(clicks: DataFrame) -> DataFrame:
             .orderBy(F.desc("event_count"), F.asc_nulls_last("activity_hour")))
 
 
-PEAK_HOURS_SQL = """
-SELECT CAST(hour(ts_parsed) AS INTEGER) AS activity_hour, count(*) AS event_count
-FROM (
-  SELECT CASE WHEN regexp_matches(ts, '^\\d{4}-\\d{2}-\\d{2}[T ]\\d{2}:\\d{2}:\\d{2}(\\.\\d{1,6})?(Z|[+-]\\d{2}:\\d{2})?$')
-              THEN try_cast(CASE WHEN regexp_matches(ts, '(Z|[+-]\\d{2}:\\d{2})$') THEN ts ELSE ts || 'Z' END
-                            AS TIMESTAMPTZ) AT TIME ZONE 'UTC' END AS ts_parsed
-  FROM clickstream
-  WHERE event_id IS NOT NULL AND user_id IS NOT NULL AND length(ts) >= 20
-)
-GROUP BY 1
-"""
 
 
 def latest_clicks(clicks: DataFrame) -> DataFrame:
@@ -219,3 +196,110 @@ def latest_clicks(clicks: DataFrame) -> DataFrame:
     rows = valid_clicks(clicks).withColumn("ts", parse_instant("ts"))
     order = [F.desc_nulls_last("ts")] + [F.asc_nulls_last(c) for c in ("event_id", "user_id", "page", "action")]
     return with_position(rows, order).select("position", "event_id", "user_id", "page", "action", "ts")
+
+
+# Reference SQL (DuckDB dialect) stating what the reports above return.
+
+_VALID_TX = f"(SELECT * FROM shop_transactions WHERE {_q.TRANSACTIONS_RULE})"
+_VALID_USERS = f"(SELECT * FROM shop_users WHERE {_q.USERS_RULE})"
+_LATEST_USERS = f"""(SELECT * FROM {_VALID_USERS}
+  QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY landed_on DESC, source_file DESC, line_no DESC) = 1)"""
+
+REVENUE_BY_COUNTRY_SQL = f"""
+SELECT u.country, {_q.revenue('t.total')} AS revenue
+FROM {_VALID_TX} t JOIN {_VALID_USERS} u ON t.user_id = u.user_id
+GROUP BY u.country
+"""
+
+REVENUE_BY_COUNTRY_CURRENT_SQL = f"""
+WITH t AS (SELECT * FROM {_VALID_TX} WHERE transaction_id IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY transaction_id
+                                      ORDER BY landed_on DESC, source_file DESC, line_no DESC) = 1)
+SELECT u.country, {_q.revenue('t.total')} AS revenue, count(*) AS transactions
+FROM t JOIN {_LATEST_USERS} u ON t.user_id = u.user_id
+GROUP BY u.country
+"""
+
+REVENUE_BY_SIGNUP_CHANNEL_SQL = f"""
+SELECT {_q.label('u.signup_channel')} AS channel, count(DISTINCT t.user_id) AS buyers,
+       count(*) AS transactions, {_q.revenue('t.total')} AS revenue
+FROM {_VALID_TX} t JOIN {_LATEST_USERS} u ON t.user_id = u.user_id
+GROUP BY 1
+"""
+
+DAILY_REVENUE_SQL = f"""
+SELECT CAST({_q.instant('created_at')} AS DATE) AS created_date, count(*) AS transactions,
+       {_q.revenue('total')} AS revenue
+FROM {_VALID_TX} GROUP BY 1
+"""
+
+REVENUE_BY_CATEGORY_SQL = f"""
+SELECT {_q.label('item_category')} AS category, count(*) AS transactions,
+       CAST(sum(quantity) AS BIGINT) AS units, {_q.revenue('total')} AS revenue
+FROM {_VALID_TX} GROUP BY 1
+"""
+
+REVENUE_BY_PAYMENT_TYPE_SQL = f"""
+WITH g AS (
+  SELECT {_q.label('payment_type')} AS payment_type, count(*) AS transactions,
+         sum({_q.cents('total')}) AS rev
+  FROM {_VALID_TX} GROUP BY 1
+)
+SELECT payment_type, transactions, CAST(rev AS DOUBLE) AS revenue,
+       CAST(rev AS DOUBLE) / CAST(sum(rev) OVER () AS DOUBLE) AS share
+FROM g
+"""
+
+CUSTOMER_VALUE_SQL = f"""
+WITH t AS (SELECT * FROM {_VALID_TX} WHERE user_id IS NOT NULL AND transaction_id IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY transaction_id
+                                      ORDER BY landed_on DESC, source_file DESC, line_no DESC) = 1)
+SELECT user_id, count(*) AS orders, {_q.revenue('total')} AS revenue,
+       {_q.revenue('total')} / count({_q.cents('total')}) AS avg_order,
+       min({_q.instant('created_at')}) AS first_purchase, max({_q.instant('created_at')}) AS last_purchase
+FROM t GROUP BY user_id
+"""
+
+TOP_ITEMS_BY_REVENUE_SQL = f"""
+WITH items AS (
+  SELECT {_q.label('item_category')} AS category, item_id,
+         coalesce(sum({_q.cents('total')}), 0) AS rev, CAST(sum(quantity) AS BIGINT) AS units
+  FROM {_VALID_TX} WHERE item_id IS NOT NULL GROUP BY 1, 2
+)
+SELECT category, CAST(row_number() OVER (PARTITION BY category ORDER BY rev DESC, item_id) AS INTEGER) AS rank,
+       item_id, CAST(rev AS DOUBLE) AS revenue, units
+FROM items QUALIFY rank <= 10
+"""
+
+ORPHAN_TRANSACTIONS_SQL = f"""
+SELECT transaction_id, user_id, total, landed_on FROM {_VALID_TX} t
+WHERE t.user_id IS NULL OR t.user_id NOT IN (SELECT user_id FROM {_VALID_USERS})
+"""
+
+COHORT_RETENTION_SQL = f"""
+WITH u AS (
+  SELECT user_id, date_trunc('month', {_q.iso_date('signup_date')}) AS cohort_month FROM {_LATEST_USERS}
+), u2 AS (SELECT * FROM u WHERE cohort_month IS NOT NULL),
+b AS (
+  SELECT DISTINCT user_id, date_trunc('month', CAST({_q.instant('created_at')} AS DATE)) AS buy_month
+  FROM {_VALID_TX}
+), sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM u2 GROUP BY 1)
+SELECT CAST(u2.cohort_month AS DATE) AS cohort_month,
+       CAST(date_diff('month', u2.cohort_month, b.buy_month) AS INTEGER) AS months_since,
+       s.cohort_size, count(*) AS active_users
+FROM b JOIN u2 ON b.user_id = u2.user_id JOIN sizes s ON s.cohort_month = u2.cohort_month
+WHERE b.buy_month IS NOT NULL AND b.buy_month >= u2.cohort_month
+GROUP BY 1, 2, 3
+"""
+
+PEAK_HOURS_SQL = f"""
+SELECT CAST(hour({_q.instant('ts')}) AS INTEGER) AS activity_hour, count(*) AS event_count
+FROM clickstream WHERE {_q.CLICKS_RULE} GROUP BY 1
+"""
+
+LATEST_CLICKS_SQL = f"""
+SELECT row_number() OVER (ORDER BY t DESC NULLS LAST, event_id NULLS LAST, user_id NULLS LAST,
+                          page NULLS LAST, action NULLS LAST) AS position,
+       event_id, user_id, page, action, t AS ts
+FROM (SELECT *, {_q.instant('ts')} AS t FROM clickstream WHERE {_q.CLICKS_RULE})
+"""
