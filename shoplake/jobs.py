@@ -9,13 +9,25 @@ the operators, which hold the logic.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType
 
+from shoplake.datasets import TRANSACTIONS
 from shoplake.operators import clicks as click_ops
-from shoplake.operators import quality, reports
-from shoplake.session import use_utc
+from shoplake.operators import models, profiles, quality, records, reports, sequences, sketches, stamps
+from shoplake.plans import curated, serving
+from shoplake.plans import raw_to_processed as landing
+from shoplake.session import use_utc, work_dir
+from shoplake.sinks import files as file_sinks
+from shoplake.sinks import jdbc as jdbc_sinks
 from shoplake.sources import tables
 
+# The run clock used when a caller gives none: a fixed instant keeps reruns
+# of the same job identical. Jobs that stamp rows take run_ts explicitly.
+DEFAULT_RUN_TS = dt.datetime(2026, 3, 31, 8, 30, 0)
+
 
 def _tables(spark: SparkSession, folder: str):
     use_utc(spark)
@@ -179,3 +191,218 @@ def click_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def click_sample_by_day(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     return click_ops.click_sample_by_day(tables.clicks(spark, folder))
+
+
+# --- sequences --------------------------------------------------------------
+
+def sessionize_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return sequences.sessionize_clicks(tables.clicks(spark, folder))
+
+
+def page_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return sequences.page_transitions(tables.clicks(spark, folder))
+
+
+def page_rank_of_pages(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return sequences.page_rank_of_pages(tables.clicks(spark, folder))
+
+
+# --- sketches ---------------------------------------------------------------
+
+def approx_distinct_items(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return sketches.approx_distinct_items(tables.transactions(spark, folder))
+
+
+def approx_total_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return sketches.approx_total_quantiles(tables.transactions(spark, folder))
+
+
+def approx_heavy_users(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return sketches.approx_heavy_users(tables.clicks(spark, folder))
+
+
+# --- keyed serving tables ---------------------------------------------------
+
+def user_latest_profile(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return profiles.user_latest_profile(tables.users(spark, folder), work_dir(spark, "user_latest_profile"))
+
+
+def users_change_history(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return profiles.users_change_history(tables.users(spark, folder), work_dir(spark, "users_change_history"))
+
+
+def transaction_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return profiles.transaction_upsert(tables.transactions(spark, folder), work_dir(spark, "transaction_upsert"))
+
+
+def duplicate_transaction_report(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return profiles.duplicate_transaction_report(tables.transactions(spark, folder))
+
+
+# --- stamps and records -----------------------------------------------------
+
+def partition_stamp(spark: SparkSession, folder: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    use_utc(spark)
+    return stamps.partition_stamp(tables.users(spark, folder), run_ts)
+
+
+def load_stamp(spark: SparkSession, folder: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    use_utc(spark)
+    return stamps.load_stamp(tables.transactions(spark, folder), run_ts)
+
+
+def conform_types(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return stamps.conform_types(quality.valid_transactions(tables.transactions(spark, folder)), TRANSACTIONS)
+
+
+def normalize_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return records.normalize_clicks(tables.stream_records(spark, folder))
+
+
+def encode_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return records.encode_clicks(tables.clicks(spark, folder))
+
+
+# --- models -----------------------------------------------------------------
+
+def item_pairs_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return models.item_pairs_bought_together(tables.transactions(spark, folder))
+
+
+def user_segments(spark: SparkSession, folder: str) -> DataFrame:
+    _, transactions, clicks = _tables(spark, folder)
+    return models.user_segments(clicks, transactions)
+
+
+def item_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return models.item_recommendations(tables.transactions(spark, folder))
+
+
+def purchase_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return models.purchase_propensity(tables.clicks(spark, folder))
+
+
+def transaction_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return models.transaction_anomaly_scores(tables.transactions(spark, folder))
+
+
+def revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return models.revenue_forecast(tables.transactions(spark, folder))
+
+
+# --- landing, processed zone, catalog and serving ---------------------------
+
+def _run_day(run_ts: dt.datetime) -> dt.date:
+    return dt.date(run_ts.year, run_ts.month, run_ts.day)
+
+
+def raw_to_processed(spark: SparkSession, folder: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Run the landing job on the landed tables into a fresh processed zone."""
+    users, transactions, clicks = _tables(spark, folder)
+    out = work_dir(spark, "processed")
+    return landing.raw_to_processed(users, transactions, clicks, out, run_ts, database=_database(out))
+
+
+def _database(root: str) -> str:
+    return "shop_" + root.rstrip("/").rsplit("/", 1)[-1][:12]
+
+
+def reject_write(spark: SparkSession, folder: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Write the distinct transaction rejects for the run day and read them back."""
+    use_utc(spark)
+    out = work_dir(spark, "rejects")
+    path = file_sinks.write_rejects(quality.rejected_transactions(tables.transactions(spark, folder)),
+                                    out, "transactions", run_ts)
+    return file_sinks.read_csv_day(spark, path, TRANSACTIONS.schema)
+
+
+def summary_write(spark: SparkSession, folder: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Write the quality summary as one CSV file for the run day and read it back."""
+    summary = quality.quality_summary(*_tables(spark, folder))
+    out = work_dir(spark, "summary")
+    path = file_sinks.write_summary(summary, out, run_ts)
+    return file_sinks.read_csv_day(spark, path, quality.SUMMARY_SCHEMA)
+
+
+def catalog_register(spark: SparkSession, folder: str,
+                     run_days: tuple = (dt.datetime(2026, 3, 30, 6, 0), DEFAULT_RUN_TS)) -> DataFrame:
+    """Land the same input on two run days, declare the catalog tables (again,
+    which is a no-op) and scan the clickstream table with its partition columns."""
+    users, transactions, clicks = _tables(spark, folder)
+    out = work_dir(spark, "catalog")
+    database = _database(out)
+    for run_ts in run_days:
+        landing.raw_to_processed(users, transactions, clicks, out, run_ts, database=database)
+    landing.register_processed(spark, out, database)
+    return spark.table(f"{database}.clickstream")
+
+
+def jdbc_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace a serving table with the valid transactions (twice: the second
+    load replaces the first) and read it back in parallel."""
+    use_utc(spark)
+    out = work_dir(spark, "jdbc")
+    _derby_log(spark, out)
+    url = serving.derby_url(out)
+    valid = quality.valid_transactions(tables.transactions(spark, folder))
+    for _ in range(2):
+        jdbc_sinks.write_table(valid, url, "transactions", serving.DERBY_PROPERTIES, encode_nonfinite=True)
+    return serving.loaded_rows(spark, url, "transactions", TRANSACTIONS.schema, serving.DERBY_PROPERTIES,
+                               partition_column="quantity")
+
+
+def _derby_log(spark: SparkSession, folder: str) -> None:
+    spark.sparkContext._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
+
+
+def processed_to_serving(spark: SparkSession, folder: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Land the tables for the run day, then load that processed day into the
+    serving tables (twice: a reload replaces, never appends)."""
+    users, transactions, clicks = _tables(spark, folder)
+    out = work_dir(spark, "serving")
+    landing.raw_to_processed(users, transactions, clicks, f"{out}/processed", run_ts, database=_database(out))
+    _derby_log(spark, out)
+    url = serving.derby_url(out)
+    loaded = None
+    for _ in range(2):
+        loaded = serving.processed_to_serving(spark, f"{out}/processed", _run_day(run_ts), run_ts, url,
+                                              serving.DERBY_PROPERTIES, encode_nonfinite=True)
+    return loaded
+
+
+def curated_write(spark: SparkSession, folder: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Materialise the curated reports for the run day; return the curated
+    revenue table of that day."""
+    users, transactions, clicks = _tables(spark, folder)
+    out = work_dir(spark, "curated")
+    curated.curated_write(users, transactions, clicks, out, run_ts)
+    from pyspark.sql.types import DoubleType, StructField, StructType
+    schema = StructType([StructField("country", StringType()), StructField("revenue", DoubleType())])
+    return curated.read_curated_day(spark, out, "revenue_by_country", run_ts, schema)
+
+
+def event_type_partitioned_write(spark: SparkSession, folder: str,
+                                 run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Write valid clicks by run day and action; read back the purchases."""
+    use_utc(spark)
+    out = work_dir(spark, "by_event_type")
+    curated.write_clicks_by_event_type(tables.clicks(spark, folder), out, run_ts)
+    return curated.read_clicks_of_type(spark, out, "purchase")

@@ -25,8 +25,11 @@ def build_session(master: str = "local[*]", app_name: str = "shoplake",
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
     )
+    if not any(k == "spark.sql.warehouse.dir" for k in (extra or {})):
+        builder = builder.config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="shoplake-warehouse-"))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
