@@ -90,3 +90,9 @@ def read_processed_day(spark: SparkSession, root: str, day: dt.date, schema: Str
     df = reader.parquet(root)
     return df.where((F.col("processed_time_year") == day.year) & (F.col("processed_time_month") == day.month)
                     & (F.col("processed_time_day") == day.day))
+
+
+def read_processed_day_all(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """A whole processed dataset, every day, with int partition columns."""
+    full = StructType(list(schema.fields) + [StructField(c, IntegerType()) for c in PARTITION_COLUMNS])
+    return spark.read.schema(full).parquet(root)
