@@ -406,3 +406,10 @@ def event_type_partitioned_write(spark: SparkSession, folder: str,
     out = work_dir(spark, "by_event_type")
     curated.write_clicks_by_event_type(tables.clicks(spark, folder), out, run_ts)
     return curated.read_clicks_of_type(spark, out, "purchase")
+
+
+def raw_text_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse every landed file's lines into typed users, transactions and clicks."""
+    use_utc(spark)
+    from shoplake.sources.landed_text import parse_landed_lines
+    return parse_landed_lines(tables.landing_lines(spark, folder))
