@@ -200,9 +200,11 @@ def transaction_anomaly_scores(transactions: DataFrame, threshold: float = 6.0)
     units of its median absolute deviation) of unit price, quantity and the
     total-versus-price-times-quantity gap, plus the rarity of the payment type
     in the category. Medians are approximate quantiles (bounded memory)."""
+    landed = F.col("landed_on") if "landed_on" in transactions.columns else F.lit(None).cast("date")
     tx = (transactions.where(F.col("transaction_id").isNotNull())
           .select("transaction_id", "user_id", label("item_category").alias("category"),
-                  "price", "quantity", "total", label("payment_type").alias("payment"), "landed_on"))
+                  "price", "quantity", "total", label("payment_type").alias("payment"),
+                  landed.alias("landed_on")))
     tx = tx.withColumn("_gap", F.when(finite("total") & F.col("price").isNotNull() & F.col("quantity").isNotNull(),
                                       F.abs(F.col("total") - F.col("price") * F.col("quantity"))
                                       / F.greatest(F.abs(F.col("price") * F.col("quantity")), F.lit(0.01))))
