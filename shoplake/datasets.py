@@ -91,9 +91,14 @@ class Dataset:
         return [f.name for f in self.schema.fields]
 
     def passes(self) -> Column:
-        """The rule with NULL counted as failing."""
+        """The rule with NULL counted as failing: a non-NULL flag, for splits."""
         return F.coalesce(self.rule(), F.lit(False))
 
+    def keeps(self) -> Column:
+        """The rule as a filter condition. A filter drops NULL like false, and
+        the bare comparisons let Spark push them into the Parquet scan."""
+        return self.rule()
+
     def project(self, df: DataFrame) -> DataFrame:
         """Only the schema columns, in schema order."""
         return df.select(*self.columns)

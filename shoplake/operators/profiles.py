@@ -17,7 +17,7 @@ USER_VALUES = ["signup_date", "country", "age", "signup_channel"]
 def user_latest_profile(users: DataFrame, target: str) -> DataFrame:
     """Upsert valid user rows into the versioned profile table at ``target``,
     one landing day at a time; one current row per user."""
-    valid = users.where(USERS.passes())
+    valid = users.where(USERS.keeps())
     state = merge_by_landing_day(
         valid, target, lambda s, day: merge_latest(s, day, "user_id", USER_VALUES))
     return state.select("user_id", *USER_VALUES, F.col("landed_on").alias("updated_on"), "versions")
@@ -27,7 +27,7 @@ def transaction_upsert(transactions: DataFrame, target: str) -> DataFrame:
     """Merge valid transactions into the serving table at ``target`` keyed by
     transaction_id; later corrections replace earlier versions, failing
     corrections never do."""
-    valid = transactions.where(TRANSACTIONS.passes() & F.col("transaction_id").isNotNull())
+    valid = transactions.where(TRANSACTIONS.keeps() & F.col("transaction_id").isNotNull())
     values = TRANSACTIONS.columns[1:]
     state = merge_by_landing_day(
         valid, target, lambda s, day: merge_latest(s, day, "transaction_id", values))
@@ -36,7 +36,7 @@ def transaction_upsert(transactions: DataFrame, target: str) -> DataFrame:
 
 def users_change_history(users: DataFrame, target: str) -> DataFrame:
     """A type 2 history of valid user profiles, merged one landing day at a time."""
-    valid = users.where(USERS.passes())
+    valid = users.where(USERS.keeps())
     state = merge_by_landing_day(
         valid, target, lambda s, day: merge_history(s, day, "user_id", USER_VALUES))
     return state.select("user_id", *USER_VALUES, "valid_from", "valid_to", "is_current")

@@ -25,7 +25,7 @@ SUMMARY_SCHEMA = StructType([
 
 def valid_rows(df: DataFrame, dataset: Dataset) -> DataFrame:
     """Rows passing the dataset's rule, schema columns only, repeats kept."""
-    return dataset.project(df).where(dataset.passes())
+    return dataset.project(df).where(dataset.keeps())
 
 
 def failing_rows(df: DataFrame, dataset: Dataset) -> DataFrame:

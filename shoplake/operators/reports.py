@@ -35,7 +35,7 @@ def _revenue(cents_col: str = "_cents"):
 
 def latest_valid_users(users: DataFrame) -> DataFrame:
     """Per user_id, the latest valid profile row by landed_on, source_file, line_no."""
-    valid = users.where(USERS.passes())
+    valid = users.where(USERS.keeps())
     return latest_by(valid, ["user_id"], LANDING_ORDER, USERS.columns[1:] + LANDING_ORDER)
 
 
@@ -58,7 +58,7 @@ def revenue_by_country(transactions: DataFrame, users: DataFrame) -> DataFrame:
 def revenue_by_country_current(transactions: DataFrame, users: DataFrame) -> DataFrame:
     """Revenue by country counting each transaction once, in its latest valid
     version, and each user by their latest valid profile."""
-    valid = transactions.where(TRANSACTIONS.passes()).where(F.col("transaction_id").isNotNull())
+    valid = transactions.where(TRANSACTIONS.keeps()).where(F.col("transaction_id").isNotNull())
     latest_tx = latest_by(valid, ["transaction_id"], LANDING_ORDER, ["user_id", "total"])
     per_user = latest_tx.groupBy("user_id").agg(
         F.sum(cents("total")).alias("_cents"), F.count(F.lit(1)).alias("_n"))
@@ -115,7 +115,7 @@ def revenue_by_payment_type(transactions: DataFrame) -> DataFrame:
 def customer_value(transactions: DataFrame) -> DataFrame:
     """Per buyer: orders, revenue, average order value, first and last purchase,
     counting each transaction id once in its latest valid version."""
-    valid = (transactions.where(TRANSACTIONS.passes())
+    valid = (transactions.where(TRANSACTIONS.keeps())
              .where(F.col("user_id").isNotNull() & F.col("transaction_id").isNotNull()))
     latest = latest_by(valid, ["transaction_id"], LANDING_ORDER, ["user_id", "total", "created_at"])
     return latest.groupBy("user_id").agg(
@@ -156,7 +156,7 @@ def top_items_by_revenue(transactions: DataFrame, k: int = 10) -> DataFrame:
 def orphan_transactions(transactions: DataFrame, users: DataFrame) -> DataFrame:
     """Valid transactions whose user_id is NULL or matches no valid user row."""
     known = valid_users(users).select("user_id").distinct()
-    tx = transactions.where(TRANSACTIONS.passes())
+    tx = transactions.where(TRANSACTIONS.keeps())
     return (tx.join(known, "user_id", "left_anti")
             .select("transaction_id", "user_id", "total", "landed_on"))
 

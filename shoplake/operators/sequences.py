@@ -54,7 +54,7 @@ def with_previous(df: DataFrame, key: str, time_col: str, tiebreak: list[str], c
 
 def distinct_parsed_clicks(clicks: DataFrame) -> DataFrame:
     """Valid clicks with a parseable time, each distinct click content once."""
-    return (clicks.where(CLICKS.passes()).select(*CLICKS.columns).distinct()
+    return (clicks.where(CLICKS.keeps()).select(*CLICKS.columns).distinct()
             .withColumn("instant", parse_instant("ts")).where(F.col("instant").isNotNull()))
 
 
