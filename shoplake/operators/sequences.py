@@ -33,7 +33,7 @@ def with_previous(df: DataFrame, key: str, time_col: str, tiebreak: list[str], c
     of the previous row of the same ``key`` in (time, *tiebreak) order."""
     cols = [time_col] + [c for c in carry if c != time_col]
     order = [F.col(time_col)] + [F.col(c) for c in tiebreak]
-    rows = df.withColumn("_bucket", _bucket(time_col, bucket_seconds))
+    rows = df if "_bucket" in df.columns else df.withColumn("_bucket", _bucket(time_col, bucket_seconds))
     in_bucket = Window.partitionBy(key, "_bucket").orderBy(*order)
     rows = rows.select("*", *[F.lag(c).over(in_bucket).alias(f"_lag_{c}") for c in cols],
                        F.row_number().over(in_bucket).alias("_pos"))
@@ -46,40 +46,67 @@ def with_previous(df: DataFrame, key: str, time_col: str, tiebreak: list[str], c
     joined = rows.join(summary, [key, "_bucket"])
     first = F.col("_pos") == 1
     return joined.select(
-        *[c for c in df.columns],
+        *[c for c in df.columns if c != "_bucket"],
         *[F.when(first, F.col(f"_prev_last.{c}")).otherwise(F.col(f"_lag_{c}")).alias(f"prev_{c}")
           for c in cols],
     )
 
 
-def distinct_parsed_clicks(clicks: DataFrame) -> DataFrame:
-    """Valid clicks with a parseable time, each distinct click content once."""
-    return (clicks.where(CLICKS.keeps()).select(*CLICKS.columns).distinct()
-            .withColumn("instant", parse_instant("ts")).where(F.col("instant").isNotNull()))
+def distinct_parsed_clicks(clicks: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """Valid clicks with a parseable time, each distinct click content once,
+    with their time bucket.
+
+    The rows are hash-partitioned by (user, bucket) before the distinct step;
+    that one shuffle serves the distinct and the per-(user, bucket) windows
+    that follow, and spreads a hot user over its active hours.
+    """
+    rows = (clicks.where(CLICKS.keeps()).select(*CLICKS.columns)
+            .withColumn("instant", parse_instant("ts")).where(F.col("instant").isNotNull())
+            .withColumn("_bucket", _bucket("instant", bucket_seconds)))
+    return rows.repartition("user_id", "_bucket").distinct()
 
 
 def sessionize(rows: DataFrame, key: str = "user_id", time_col: str = "instant",
                gap_seconds: int = SESSION_GAP_SECONDS, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Tag each row with ``session_start``: the time of the first row of its
-    session, where a session ends when the next row is ``gap_seconds`` or more later."""
-    with_prev = with_previous(rows, key, time_col, [], [], bucket_seconds)
+    session, where a session ends when the next row is ``gap_seconds`` or more later.
+
+    One window pass over (key, bucket) finds the session starts inside each
+    bucket, except for the bucket's first row, whose predecessor lies in an
+    earlier bucket. A per-(key, bucket) summary (first and last time, latest
+    inner start) is then ordered per key, one row per active bucket, to decide
+    whether each bucket's first row starts a session and which session is
+    still open when the bucket begins. Joining the summary back gives every
+    row its session start.
+    """
     gap = F.lit(gap_seconds * 1_000_000)
-    starts = with_prev.withColumn(
-        "_start",
-        F.when(F.col(f"prev_{time_col}").isNull()
-               | (F.unix_micros(time_col) - F.unix_micros(f"prev_{time_col}") >= gap), F.col(time_col)),
-    ).withColumn("_bucket", _bucket(time_col, bucket_seconds))
+    micros = F.unix_micros(time_col)
+    bucketed = rows if "_bucket" in rows.columns else rows.withColumn("_bucket", _bucket(time_col, bucket_seconds))
+    in_bucket = Window.partitionBy(key, "_bucket").orderBy(time_col)
+    prev = F.lag(micros).over(in_bucket)
+    marked = bucketed.withColumn(
+        "_inner_start", F.when(prev.isNotNull() & (micros - prev >= gap), F.col(time_col)))
     # A range frame: rows at the same instant see each other's starts, whatever their order.
-    in_bucket = (Window.partitionBy(key, "_bucket").orderBy(time_col)
-                 .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    starts = starts.withColumn("_open", F.max("_start").over(in_bucket))
-    summary = starts.groupBy(key, "_bucket").agg(F.max("_start").alias("_bucket_start"))
-    earlier = (Window.partitionBy(key).orderBy("_bucket")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    summary = summary.select(key, "_bucket", F.max("_bucket_start").over(earlier).alias("_carried"))
-    return (starts.join(summary, [key, "_bucket"])
-            .withColumn("session_start", F.coalesce("_open", "_carried"))
-            .drop("_start", "_open", "_carried", "_bucket", f"prev_{time_col}"))
+    upto = in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    marked = marked.withColumn("_open", F.max("_inner_start").over(upto))
+    summary = marked.groupBy(key, "_bucket").agg(
+        F.min(time_col).alias("_first"), F.max(time_col).alias("_last"),
+        F.max("_inner_start").alias("_inner_last"))
+    across = Window.partitionBy(key).orderBy("_bucket")
+    prev_last = F.lag("_last").over(across)
+    summary = summary.withColumn(
+        "_first_starts",
+        prev_last.isNull() | (F.unix_micros("_first") - F.unix_micros(prev_last) >= gap))
+    summary = summary.withColumn(
+        "_bucket_last_start", F.coalesce("_inner_last", F.when(F.col("_first_starts"), F.col("_first"))))
+    summary = summary.withColumn(
+        "_carried", F.max("_bucket_last_start").over(across.rowsBetween(Window.unboundedPreceding, -1)))
+    summary = summary.select(
+        key, "_bucket",
+        F.when(F.col("_first_starts"), F.col("_first")).otherwise(F.col("_carried")).alias("_entry"))
+    return (marked.join(summary, [key, "_bucket"])
+            .withColumn("session_start", F.coalesce("_open", "_entry"))
+            .drop("_inner_start", "_open", "_entry", "_bucket"))
 
 
 def sessionize_clicks(clicks: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
@@ -97,7 +124,7 @@ def sessionize_clicks(clicks: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS)
 def page_moves(clicks: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Each move from a user's click to their next one less than the gap later."""
     rows = (distinct_parsed_clicks(clicks).where(F.col("page").isNotNull())
-            .select("user_id", "event_id", "instant", normalize_page("page").alias("npage")))
+            .select("user_id", "event_id", "instant", "_bucket", normalize_page("page").alias("npage")))
     prev = with_previous(rows, "user_id", "instant", ["event_id", "npage"], ["npage"])
     close = (F.unix_micros("instant") - F.unix_micros("prev_instant")) < F.lit(gap_seconds * 1_000_000)
     return prev.where(F.col("prev_instant").isNotNull() & close).select(

@@ -61,7 +61,7 @@ def test_sessions_match_brute_force(spark):
 
 def test_sessions_do_not_depend_on_bucket_size(spark):
     rows = made_up_clicks(seed=9)
-    df = sequences.distinct_parsed_clicks(spark.createDataFrame(rows, CLICKS_SCHEMA))
+    df = sequences.distinct_parsed_clicks(spark.createDataFrame(rows, CLICKS_SCHEMA)).drop("_bucket")
     a = sequences.sessionize(df, bucket_seconds=600).select("event_id", "user_id", "ts", "page", "session_start")
     b = sequences.sessionize(df, bucket_seconds=86400).select("event_id", "user_id", "ts", "page", "session_start")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
