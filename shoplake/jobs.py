@@ -413,3 +413,13 @@ def raw_text_ingest(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     from shoplake.sources.landed_text import parse_landed_lines
     return parse_landed_lines(tables.landing_lines(spark, folder))
+
+
+def external_table(spark: SparkSession, folder: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Land the tables for one run day and scan the clickstream catalog table
+    with SQL, partition columns included."""
+    users, transactions, clicks = _tables(spark, folder)
+    out = work_dir(spark, "external")
+    database = _database(out)
+    landing.raw_to_processed(users, transactions, clicks, out, run_ts, database=database)
+    return spark.sql(f"SELECT * FROM `{database}`.`clickstream`")

@@ -21,7 +21,7 @@ from shoplake.datasets import CLICKS, TRANSACTIONS, USERS
 from shoplake.functions.money import cents, finite
 from shoplake.functions.text import label
 from shoplake.functions.timeparse import parse_instant, parse_date, utc_date, utc_hour
-from shoplake.operators.ordering import with_position
+from shoplake.operators.ordering import top_k_per_group, with_position
 from shoplake.operators.quality import valid_clicks, valid_transactions, valid_users
 from shoplake.operators.versions import latest_by
 
@@ -138,19 +138,17 @@ def _revenue_col():
 def top_items_by_revenue(transactions: DataFrame, k: int = 10) -> DataFrame:
     """The k items with the highest revenue per category (ties by item_id).
 
-    Items are first aggregated per (category, item), so the ranking window sees
-    one row per item; ``row_number`` with the item_id tie-break keeps exactly
-    k rows per category.
+    Items are first aggregated per (category, item); the ranking then runs in
+    two steps (per hash slice of items, then per category) so no task sorts a
+    whole category, and the item_id tie-break keeps exactly k rows per category.
     """
     tx = valid_transactions(transactions).where(F.col("item_id").isNotNull())
     items = tx.groupBy(label("item_category").alias("category"), "item_id").agg(
         F.coalesce(F.sum(cents("total")), F.lit(0)).alias("_cents"),
         F.sum("quantity").cast("long").alias("units"),
     )
-    w = Window.partitionBy("category").orderBy(F.desc("_cents"), F.asc("item_id"))
-    return (items.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-            .select("category", F.col("rank").cast("int"), "item_id",
-                    _revenue_col().alias("revenue"), "units"))
+    ranked = top_k_per_group(items, ["category"], [F.desc("_cents"), F.asc("item_id")], k, "item_id")
+    return ranked.select("category", F.col("rank").cast("int"), "item_id", _revenue_col().alias("revenue"), "units")
 
 
 def orphan_transactions(transactions: DataFrame, users: DataFrame) -> DataFrame:

@@ -124,3 +124,15 @@ def test_dense_index_is_unique_and_dense(spark):
     idx = dense_index(df, "u", "i").collect()
     assert sorted(r.i for r in idx) == list(range(37))
     assert len({r.u for r in idx}) == 37
+
+
+def test_top_k_per_group_matches_full_sort(spark):
+    from shoplake.operators.ordering import top_k_per_group
+    rnd = random.Random(11)
+    rows = [("big" if i % 10 else "small", f"i{i}", rnd.randint(0, 30)) for i in range(2000)]
+    df = spark.createDataFrame(rows, "g string, item string, v int")
+    got = top_k_per_group(df, ["g"], [F.desc("v"), F.asc("item")], 10, "item", buckets=16).collect()
+    for g in ("big", "small"):
+        want = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))[:10]
+        mine = sorted((r for r in got if r.g == g), key=lambda r: r["rank"])
+        assert [(r.item, r.v, r["rank"]) for r in mine] == [(w[1], w[2], i + 1) for i, w in enumerate(want)]
