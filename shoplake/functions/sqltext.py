@@ -2,7 +2,7 @@
 
 These fragments state, in plain SQL that DuckDB also runs, what the
 DataFrame expressions of the library compute; the modules that hold a report
-compose them into that report's reference SQL, used to cross-check the Spark
+compose them into that report's check SQL, used to cross-check the Spark
 plan on a second engine.
 """
 

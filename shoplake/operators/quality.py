@@ -124,7 +124,7 @@ def reject_reason_breakdown(users: DataFrame, transactions: DataFrame, clicks: D
             .unionByName(reject_reasons(clicks, CLICKS, utc_date("arrival_ts"))))
 
 
-# Reference SQL (DuckDB dialect) stating what the functions above return.
+# Check SQL (DuckDB dialect) stating what the functions above return.
 
 VALID_USERS_SQL = f"SELECT {_q.USERS_COLUMNS} FROM shop_users WHERE {_q.USERS_RULE}"
 VALID_TRANSACTIONS_SQL = f"SELECT {_q.TRANSACTIONS_COLUMNS} FROM shop_transactions WHERE {_q.TRANSACTIONS_RULE}"

@@ -196,7 +196,7 @@ def latest_clicks(clicks: DataFrame) -> DataFrame:
     return with_position(rows, order).select("position", "event_id", "user_id", "page", "action", "ts")
 
 
-# Reference SQL (DuckDB dialect) stating what the reports above return.
+# Check SQL (DuckDB dialect) stating what the reports above return.
 
 _VALID_TX = f"(SELECT * FROM shop_transactions WHERE {_q.TRANSACTIONS_RULE})"
 _VALID_USERS = f"(SELECT * FROM shop_users WHERE {_q.USERS_RULE})"

@@ -1,4 +1,4 @@
-"""Comparing a Spark result with reference SQL run by DuckDB."""
+"""Comparing a Spark result with check SQL run by DuckDB."""
 
 from __future__ import annotations
 

@@ -84,7 +84,9 @@ def test_day_merges_match_one_shot_and_replays_change_nothing(spark):
 def test_merge_resumes_from_last_version(spark):
     users = landed_users(spark)
     target = tempfile.mkdtemp() + "/t"
-    merge = lambda s, d: merges.merge_latest(s, d, "user_id", ["age"])
+    def merge(state, day):
+        return merges.merge_latest(state, day, "user_id", ["age"])
+
     merge_by_landing_day(users.where(F.col("landed_on") == dt.date(2026, 3, 1)), target, merge)
     assert sorted(os.listdir(target)) == ["day=2026-03-01"]
     state = merge_by_landing_day(users, target, merge)

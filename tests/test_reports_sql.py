@@ -1,4 +1,4 @@
-"""Each report checked against its reference SQL run by DuckDB."""
+"""Each report checked against its check SQL run by DuckDB."""
 
 from __future__ import annotations
 
