@@ -138,15 +138,16 @@ def page_transitions(clicks: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS)
 
 
 def page_rank(transitions: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-              max_iter: int = 1000, steps_per_check: int = 5) -> DataFrame:
+              max_iter: int = 1000) -> DataFrame:
     """PageRank over a weighted edge list (from_page, to_page, transitions).
 
     Power iteration as Spark joins and aggregates: each step spreads every
     page's score along its out-edges in proportion to their weight, spreads
-    the score of pages without out-edges evenly over all pages, and adds the
-    teleport share. Every ``steps_per_check`` steps the scores are written as
-    a reliable checkpoint (cutting the lineage) and one aggregate returns the
-    largest relative change of the last step, the stopping test.
+    the score of pages without out-edges (the dangling mass) evenly over all
+    pages, and adds the teleport share. Each step's scores are written as a
+    reliable checkpoint, which keeps the plan of the next step small, and one
+    aggregate over them returns two numbers to the driver: the largest
+    relative change (the stopping test) and the next dangling mass.
     """
     from shoplake.session import checkpoint_root
     checkpoint_root(transitions.sparkSession)
@@ -164,28 +165,22 @@ def page_rank(transitions: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     if n == 0:
         return nodes.select("page", F.lit(0.0).alias("score"))
     teleport = (1.0 - damping) / n
-
-    def step(ranks: DataFrame) -> DataFrame:
-        dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("score"), F.lit(0.0)).alias("_d"))
+    ranks = nodes.select("page", "has_out", F.lit(1.0 / n).alias("score")).checkpoint(eager=True)
+    dangling = ranks.where(~F.col("has_out")).agg(F.sum("score")).first()[0] or 0.0
+    for _ in range(max_iter):
         spread = (ranks.join(edges, ranks.page == edges.from_page)
                   .groupBy("to_page").agg(F.sum(F.col("score") * F.col("p")).alias("_in")))
-        return (nodes.join(spread, nodes.page == spread.to_page, "left")
-                .join(F.broadcast(dangling), F.lit(True))
-                .select("page", "has_out",
-                        (F.lit(teleport) + F.lit(damping)
-                         * (F.coalesce("_in", F.lit(0.0)) + F.col("_d") / F.lit(n))).alias("score")))
-
-    ranks = nodes.select("page", "has_out", F.lit(1.0 / n).alias("score"))
-    done = 0
-    while done < max_iter:
-        for _ in range(steps_per_check - 1):
-            ranks = step(ranks)
-        before = ranks
-        ranks = step(ranks).checkpoint(eager=True)
-        done += steps_per_check
-        delta = (ranks.alias("a").join(before.alias("b"), "page")
-                 .agg(F.max(F.abs(F.col("a.score") - F.col("b.score")) / F.col("b.score"))).first()[0])
-        if delta is not None and delta < tol:
+        new = (nodes.join(spread, nodes.page == spread.to_page, "left")
+               .select("page", "has_out",
+                       (F.lit(teleport) + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + F.lit(dangling / n)))
+                       .alias("score"))
+               .checkpoint(eager=True))
+        stats = (new.alias("a").join(ranks.alias("b"), "page").agg(
+            F.max(F.abs(F.col("a.score") - F.col("b.score")) / F.col("b.score")).alias("delta"),
+            F.sum(F.when(~F.col("a.has_out"), F.col("a.score"))).alias("dangling"),
+        ).first())
+        ranks, dangling = new, stats["dangling"] or 0.0
+        if stats["delta"] is not None and stats["delta"] < tol:
             break
     return ranks.select("page", "score")
 
