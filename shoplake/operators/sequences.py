@@ -145,12 +145,15 @@ def page_rank(transitions: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     page's score along its out-edges in proportion to their weight, spreads
     the score of pages without out-edges (the dangling mass) evenly over all
     pages, and adds the teleport share. Each step's scores are written as a
-    reliable checkpoint, which keeps the plan of the next step small, and one
-    aggregate over them returns two numbers to the driver: the largest
-    relative change (the stopping test) and the next dangling mass.
+    table in the shared work folder and read back, which cuts the lineage and
+    gives the next step fresh size statistics, and one aggregate over them
+    returns two numbers to the driver: the largest relative change (the
+    stopping test) and the next dangling mass.
     """
-    from shoplake.session import checkpoint_root
-    checkpoint_root(transitions.sparkSession)
+    from shoplake.session import checkpoint_root, work_dir
+    spark = transitions.sparkSession
+    checkpoint_root(spark)
+    steps_dir = work_dir(spark, "page_rank")
     edges = transitions.select("from_page", "to_page", F.col("transitions").cast("double").alias("w"))
     out = edges.groupBy("from_page").agg(F.sum("w").alias("_out"))
     edges = (edges.join(out, "from_page")
@@ -167,19 +170,21 @@ def page_rank(transitions: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     teleport = (1.0 - damping) / n
     ranks = nodes.select("page", "has_out", F.lit(1.0 / n).alias("score")).checkpoint(eager=True)
     dangling = ranks.where(~F.col("has_out")).agg(F.sum("score")).first()[0] or 0.0
-    for _ in range(max_iter):
+    for step in range(max_iter):
         spread = (ranks.join(edges, ranks.page == edges.from_page)
                   .groupBy("to_page").agg(F.sum(F.col("score") * F.col("p")).alias("_in")))
-        new = (nodes.join(spread, nodes.page == spread.to_page, "left")
-               .select("page", "has_out",
+        previous = ranks.select("page", F.col("score").alias("_old"))
+        new = (nodes.join(spread, nodes.page == spread.to_page, "left").join(previous, "page")
+               .select("page", "has_out", "_old",
                        (F.lit(teleport) + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + F.lit(dangling / n)))
-                       .alias("score"))
-               .checkpoint(eager=True))
-        stats = (new.alias("a").join(ranks.alias("b"), "page").agg(
-            F.max(F.abs(F.col("a.score") - F.col("b.score")) / F.col("b.score")).alias("delta"),
-            F.sum(F.when(~F.col("a.has_out"), F.col("a.score"))).alias("dangling"),
-        ).first())
-        ranks, dangling = new, stats["dangling"] or 0.0
+                       .alias("score")))
+        new.write.mode("overwrite").parquet(f"{steps_dir}/step={step}")
+        new = spark.read.parquet(f"{steps_dir}/step={step}")
+        stats = new.agg(
+            F.max(F.abs(F.col("score") - F.col("_old")) / F.col("_old")).alias("delta"),
+            F.sum(F.when(~F.col("has_out"), F.col("score"))).alias("dangling"),
+        ).first()
+        ranks, dangling = new.drop("_old"), stats["dangling"] or 0.0
         if stats["delta"] is not None and stats["delta"] < tol:
             break
     return ranks.select("page", "score")
