@@ -37,91 +37,109 @@ def _tables(spark: SparkSession, folder: str):
 # --- validation -------------------------------------------------------------
 
 def valid_users(spark: SparkSession, folder: str) -> DataFrame:
+    """User rows with an id, a positive age and a 10-character signup date, repeats kept."""
     use_utc(spark)
     return quality.valid_users(tables.users(spark, folder))
 
 
 def valid_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions with positive price and quantity whose total is within 5% of price x quantity."""
     use_utc(spark)
     return quality.valid_transactions(tables.transactions(spark, folder))
 
 
 def valid_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    """Click events with both ids and a time text of at least 20 characters."""
     use_utc(spark)
     return quality.valid_clicks(tables.clicks(spark, folder))
 
 
 def rejected_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct user rows failing the user rule: the users reject folder's content."""
     use_utc(spark)
     return quality.rejected_users(tables.users(spark, folder))
 
 
 def rejected_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct transaction rows failing the transaction rule."""
     use_utc(spark)
     return quality.rejected_transactions(tables.transactions(spark, folder))
 
 
 def rejected_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct click rows failing the click rule."""
     use_utc(spark)
     return quality.rejected_clicks(tables.clicks(spark, folder))
 
 
 def quality_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid and distinct rejected row counts per dataset."""
     return quality.quality_summary(*_tables(spark, folder))
 
 
 def reject_reason_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Failing rows per dataset, landing day and broken rule part."""
     return quality.reject_reason_breakdown(*_tables(spark, folder))
 
 
 # --- revenue reports --------------------------------------------------------
 
 def revenue_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue of valid transactions by their valid users' country, highest first."""
     users, transactions, _ = _tables(spark, folder)
     return reports.revenue_by_country(transactions, users)
 
 
 def revenue_by_country_current(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue by country with each transaction in its latest version and each user's latest profile."""
     users, transactions, _ = _tables(spark, folder)
     return reports.revenue_by_country_current(transactions, users)
 
 
 def revenue_by_signup_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, buyers and transactions by the buyer's current signup channel."""
     users, transactions, _ = _tables(spark, folder)
     return reports.revenue_by_signup_channel(transactions, users)
 
 
 def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and transaction count per UTC day of creation."""
     use_utc(spark)
     return reports.daily_revenue(tables.transactions(spark, folder))
 
 
 def revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, units and transactions per normalised item category."""
     use_utc(spark)
     return reports.revenue_by_category(tables.transactions(spark, folder))
 
 
 def revenue_by_payment_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, transactions and revenue share per normalised payment type."""
     use_utc(spark)
     return reports.revenue_by_payment_type(tables.transactions(spark, folder))
 
 
 def customer_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, revenue, average order value and first/last purchase per buyer."""
     use_utc(spark)
     return reports.customer_value(tables.transactions(spark, folder))
 
 
 def top_items_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten highest-revenue items of each category."""
     use_utc(spark)
     return reports.top_items_by_revenue(tables.transactions(spark, folder))
 
 
 def orphan_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid transactions whose user has no valid profile (dropped by the revenue join)."""
     users, transactions, _ = _tables(spark, folder)
     return reports.orphan_transactions(transactions, users)
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Per signup-month cohort and months since signup, the cohort's active buyers."""
     users, transactions, _ = _tables(spark, folder)
     return reports.cohort_retention(transactions, users)
 
@@ -129,66 +147,79 @@ def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
 # --- click reports ----------------------------------------------------------
 
 def peak_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid clicks per UTC hour of day, busiest first."""
     use_utc(spark)
     return reports.peak_hours(tables.clicks(spark, folder))
 
 
 def latest_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    """All valid clicks newest first, numbered by position."""
     use_utc(spark)
     return reports.latest_clicks(tables.clicks(spark, folder))
 
 
 def hourly_clicks_by_page(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks and distinct users per UTC hour, normalised page and action."""
     use_utc(spark)
     return click_ops.hourly_clicks_by_page(tables.clicks(spark, folder))
 
 
 def distinct_users_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact daily active users and clicks."""
     use_utc(spark)
     return click_ops.distinct_users_per_day(tables.clicks(spark, folder))
 
 
 def approx_distinct_users_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily active users estimated with a HyperLogLog sketch, exact clicks."""
     use_utc(spark)
     return click_ops.approx_distinct_users_per_day(tables.clicks(spark, folder))
 
 
 def top_pages_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """The five pages with most distinct users per day."""
     use_utc(spark)
     return click_ops.top_pages_per_day(tables.clicks(spark, folder))
 
 
 def funnel_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily funnel of viewers, carters and buyers."""
     use_utc(spark)
     return click_ops.funnel_by_day(tables.clicks(spark, folder))
 
 
 def clicks_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks, purchases and users per country of the current user profile."""
     users, _, clicks = _tables(spark, folder)
     return click_ops.clicks_by_country(clicks, users)
 
 
 def user_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user: clicks by kind, first and last seen, valid transactions."""
     _, transactions, clicks = _tables(spark, folder)
     return click_ops.user_activity_summary(clicks, transactions)
 
 
 def late_click_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks per event day and lateness band, with the greatest lateness."""
     use_utc(spark)
     return click_ops.late_click_report(tables.clicks(spark, folder))
 
 
 def heavy_click_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Users whose daily clicks are far above the day's median (crawlers)."""
     use_utc(spark)
     return click_ops.heavy_click_users(tables.clicks(spark, folder))
 
 
 def click_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per distinct click content with its first arrival and copies."""
     use_utc(spark)
     return click_ops.click_dedup(tables.clicks(spark, folder))
 
 
 def click_sample_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """A reproducible 1% Bernoulli sample of valid clicks."""
     use_utc(spark)
     return click_ops.click_sample_by_day(tables.clicks(spark, folder))
 
@@ -196,16 +227,19 @@ def click_sample_by_day(spark: SparkSession, folder: str) -> DataFrame:
 # --- sequences --------------------------------------------------------------
 
 def sessionize_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    """User sessions split by 30 minutes of inactivity."""
     use_utc(spark)
     return sequences.sessionize_clicks(tables.clicks(spark, folder))
 
 
 def page_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """The page-flow matrix: moves between consecutive pages of a user."""
     use_utc(spark)
     return sequences.page_transitions(tables.clicks(spark, folder))
 
 
 def page_rank_of_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages ranked by PageRank over the page-flow matrix."""
     use_utc(spark)
     return sequences.page_rank_of_pages(tables.clicks(spark, folder))
 
@@ -213,16 +247,19 @@ def page_rank_of_pages(spark: SparkSession, folder: str) -> DataFrame:
 # --- sketches ---------------------------------------------------------------
 
 def approx_distinct_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct items sold per category and month."""
     use_utc(spark)
     return sketches.approx_distinct_items(tables.transactions(spark, folder))
 
 
 def approx_total_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of totals per category."""
     use_utc(spark)
     return sketches.approx_total_quantiles(tables.transactions(spark, folder))
 
 
 def approx_heavy_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Users with at least 1% of a day's clicks, found with bounded memory."""
     use_utc(spark)
     return sketches.approx_heavy_users(tables.clicks(spark, folder))
 
@@ -230,21 +267,25 @@ def approx_heavy_users(spark: SparkSession, folder: str) -> DataFrame:
 # --- keyed serving tables ---------------------------------------------------
 
 def user_latest_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Current profile per user, merged one landing day at a time."""
     use_utc(spark)
     return profiles.user_latest_profile(tables.users(spark, folder), work_dir(spark, "user_latest_profile"))
 
 
 def users_change_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Type 2 history of user profiles, merged one landing day at a time."""
     use_utc(spark)
     return profiles.users_change_history(tables.users(spark, folder), work_dir(spark, "users_change_history"))
 
 
 def transaction_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Serving transactions keyed by id, later valid corrections replacing earlier ones."""
     use_utc(spark)
     return profiles.transaction_upsert(tables.transactions(spark, folder), work_dir(spark, "transaction_upsert"))
 
 
 def duplicate_transaction_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Transaction ids landed more than once, and whether their copies conflict."""
     use_utc(spark)
     return profiles.duplicate_transaction_report(tables.transactions(spark, folder))
 
@@ -252,26 +293,31 @@ def duplicate_transaction_report(spark: SparkSession, folder: str) -> DataFrame:
 # --- stamps and records -----------------------------------------------------
 
 def partition_stamp(spark: SparkSession, folder: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Users with the run's UTC year, month and day added."""
     use_utc(spark)
     return stamps.partition_stamp(tables.users(spark, folder), run_ts)
 
 
 def load_stamp(spark: SparkSession, folder: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Transactions with the load year, month, date and time added."""
     use_utc(spark)
     return stamps.load_stamp(tables.transactions(spark, folder), run_ts)
 
 
 def conform_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid transactions with created_at cast to a timestamp (NULL when unparseable)."""
     use_utc(spark)
     return stamps.conform_types(quality.valid_transactions(tables.transactions(spark, folder)), TRANSACTIONS)
 
 
 def normalize_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    """Producer stream records mapped onto the clickstream schema."""
     use_utc(spark)
     return records.normalize_clicks(tables.stream_records(spark, folder))
 
 
 def encode_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid clicks as keyed JSON records for a stream or file sink."""
     use_utc(spark)
     return records.encode_clicks(tables.clicks(spark, folder))
 
@@ -279,31 +325,37 @@ def encode_clicks(spark: SparkSession, folder: str) -> DataFrame:
 # --- models -----------------------------------------------------------------
 
 def item_pairs_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Item pairs bought by at least three of the same users, with lift."""
     use_utc(spark)
     return models.item_pairs_bought_together(tables.transactions(spark, folder))
 
 
 def user_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Four k-means behaviour segments of users."""
     _, transactions, clicks = _tables(spark, folder)
     return models.user_segments(clicks, transactions)
 
 
 def item_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Top items per user from ALS on implicit purchase feedback."""
     use_utc(spark)
     return models.item_recommendations(tables.transactions(spark, folder))
 
 
 def purchase_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each session's purchase probability from its early clicks."""
     use_utc(spark)
     return models.purchase_propensity(tables.clicks(spark, folder))
 
 
 def transaction_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Robust anomaly scores of transactions within their category."""
     use_utc(spark)
     return models.transaction_anomaly_scores(tables.transactions(spark, folder))
 
 
 def revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily revenue forecast for the next two weeks."""
     use_utc(spark)
     return models.revenue_forecast(tables.transactions(spark, folder))
 
