@@ -1,4 +1,4 @@
-"""Keyed versions: latest row per key, change histories and upserts.
+"""Keyed versions: the latest row per key.
 
 Picking the latest row per key is an aggregate, not a window: ``max`` over a
 struct whose leading fields are the ordering keys returns the whole latest row.
