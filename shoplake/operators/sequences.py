@@ -137,7 +137,7 @@ def page_transitions(clicks: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS)
         F.count(F.lit(1)).alias("transitions"), F.count_distinct("user_id").alias("users"))
 
 
-def page_rank(transitions: DataFrame, damping: float = 0.85, tol: float = 1e-10,
+def page_rank(transitions: DataFrame, damping: float = 0.85, tol: float = 1e-9,
               max_iter: int = 1000) -> DataFrame:
     """PageRank over a weighted edge list (from_page, to_page, transitions).
 
@@ -154,9 +154,10 @@ def page_rank(transitions: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     spark = transitions.sparkSession
     checkpoint_root(spark)
     steps_dir = work_dir(spark, "page_rank")
-    edges = transitions.select("from_page", "to_page", F.col("transitions").cast("double").alias("w"))
-    out = edges.groupBy("from_page").agg(F.sum("w").alias("_out"))
-    edges = (edges.join(out, "from_page")
+    weights = (transitions.select("from_page", "to_page", F.col("transitions").cast("double").alias("w"))
+               .checkpoint(eager=True))
+    out = weights.groupBy("from_page").agg(F.sum("w").alias("_out"))
+    edges = (weights.join(out, "from_page")
              .select("from_page", "to_page", (F.col("w") / F.col("_out")).alias("p"))
              .checkpoint(eager=True))
     nodes = (edges.select(F.col("from_page").alias("page"))
@@ -168,7 +169,13 @@ def page_rank(transitions: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     if n == 0:
         return nodes.select("page", F.lit(0.0).alias("score"))
     teleport = (1.0 - damping) / n
-    ranks = nodes.select("page", "has_out", F.lit(1.0 / n).alias("score")).checkpoint(eager=True)
+    # Start from each page's share of incoming moves, which for navigation data is
+    # already close to the stationary share, so fewer steps are needed.
+    incoming = weights.groupBy(F.col("to_page").alias("page")).agg(F.sum("w").alias("_w"))
+    total = incoming.agg(F.sum("_w")).first()[0] or 0.0
+    ranks = (nodes.join(incoming, "page", "left")
+             .select("page", "has_out", ((F.coalesce("_w", F.lit(0.0)) + 1.0) / F.lit(total + n)).alias("score"))
+             .checkpoint(eager=True))
     dangling = ranks.where(~F.col("has_out")).agg(F.sum("score")).first()[0] or 0.0
     for step in range(max_iter):
         spread = (ranks.join(edges, ranks.page == edges.from_page)
