@@ -28,7 +28,9 @@ def build_session(master: str = "local[*]", app_name: str = "shoplake",
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
     )
-    if not any(k == "spark.sql.warehouse.dir" for k in (extra or {})):
+    if master.startswith("local") and "spark.sql.warehouse.dir" not in (extra or {}):
+        # A local session keeps its catalog files out of the working folder;
+        # a cluster session uses the cluster's shared warehouse.
         builder = builder.config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="shoplake-warehouse-"))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
