@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType
 
 from shoplake.datasets import TRANSACTIONS
+from shoplake.functions import sqltext as _q
 from shoplake.operators import clicks as click_ops
 from shoplake.operators import models, profiles, quality, records, reports, sequences, sketches, stamps
 from shoplake.plans import curated, serving
@@ -394,8 +395,11 @@ def summary_write(spark: SparkSession, folder: str, run_ts: dt.datetime = DEFAUL
     return file_sinks.read_csv_day(spark, path, quality.SUMMARY_SCHEMA)
 
 
-def catalog_register(spark: SparkSession, folder: str,
-                     run_days: tuple = (dt.datetime(2026, 3, 30, 6, 0), DEFAULT_RUN_TS)) -> DataFrame:
+# The two run days on which catalog_register lands the same input.
+CATALOG_RUN_DAYS = (dt.datetime(2026, 3, 30, 6, 0), DEFAULT_RUN_TS)
+
+
+def catalog_register(spark: SparkSession, folder: str, run_days: tuple = CATALOG_RUN_DAYS) -> DataFrame:
     """Land the same input on two run days, declare the catalog tables (again,
     which is a no-op) and scan the clickstream table with its partition columns."""
     users, transactions, clicks = _tables(spark, folder)
@@ -475,3 +479,43 @@ def external_table(spark: SparkSession, folder: str, run_ts: dt.datetime = DEFAU
     database = _database(out)
     landing.raw_to_processed(users, transactions, clicks, out, run_ts, database=database)
     return spark.sql(f"SELECT * FROM `{database}`.`clickstream`")
+
+
+# --- check SQL (DuckDB dialect) for the jobs above that land or stamp data ---
+
+_RUN = DEFAULT_RUN_TS
+_RUN_PARTS = f"{_RUN.year} AS processed_time_year, {_RUN.month} AS processed_time_month, " \
+             f"{_RUN.day} AS processed_time_day"
+_VALID_CLICKS_TYPED = (f"SELECT event_id, user_id, page, action, {_q.instant('ts')} AS ts FROM clickstream "
+                       f"WHERE {_q.CLICKS_RULE}")
+
+PARTITION_STAMP_SQL = f"SELECT *, {_RUN_PARTS} FROM shop_users"
+
+LOAD_STAMP_SQL = (f"SELECT *, {_RUN.year} AS processed_year, {_RUN.month} AS processed_month, "
+                  f"'{_RUN:%Y-%m-%d}' AS processed_date, '{_RUN:%H:%M:%S}' AS processed_time FROM shop_transactions")
+
+CONFORM_TYPES_SQL = (f"SELECT transaction_id, user_id, item_id, item_category, price, quantity, total, currency, "
+                     f"payment_type, {_q.instant('created_at')} AS created_at FROM shop_transactions "
+                     f"WHERE {_q.TRANSACTIONS_RULE}")
+
+EVENT_TYPE_PARTITIONED_WRITE_SQL = (f"SELECT event_id, user_id, page, ts, {_RUN_PARTS}, action FROM clickstream "
+                                    f"WHERE {_q.CLICKS_RULE} AND action = 'purchase'")
+
+CURATED_WRITE_SQL = f"""
+SELECT u.country, {_q.revenue('t.total')} AS revenue, {_RUN_PARTS}
+FROM (SELECT * FROM shop_transactions WHERE {_q.TRANSACTIONS_RULE}) t
+JOIN (SELECT * FROM shop_users WHERE {_q.USERS_RULE}) u ON t.user_id = u.user_id
+GROUP BY u.country
+"""
+
+CATALOG_REGISTER_SQL = "\nUNION ALL\n".join(
+    f"SELECT *, {d.year} AS processed_time_year, {d.month} AS processed_time_month, "
+    f"{d.day} AS processed_time_day FROM ({_VALID_CLICKS_TYPED})" for d in CATALOG_RUN_DAYS)
+
+EXTERNAL_TABLE_SQL = f"SELECT *, {_RUN_PARTS} FROM ({_VALID_CLICKS_TYPED})"
+
+PROCESSED_TO_SERVING_SQL = f"""
+SELECT 'users' AS table_name, count(*) AS rows_loaded FROM shop_users WHERE {_q.USERS_RULE}
+UNION ALL SELECT 'transactions', count(*) FROM shop_transactions WHERE {_q.TRANSACTIONS_RULE}
+UNION ALL SELECT 'clickstream', count(*) FROM clickstream WHERE {_q.CLICKS_RULE}
+"""

@@ -13,6 +13,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplake.functions import sqltext as _q
 from shoplake.functions.money import cents, finite
 from shoplake.functions.text import label
 from shoplake.functions.timeparse import parse_instant, utc_date
@@ -259,3 +260,21 @@ def revenue_forecast(transactions: DataFrame, horizon: int = 14) -> DataFrame:
     return pred.select(F.col("_d").alias("forecast_date"), F.col("prediction").alias("revenue"),
                        (F.col("prediction") - F.lit(1.96 * rmse)).alias("lower"),
                        (F.col("prediction") + F.lit(1.96 * rmse)).alias("upper"))
+
+
+# Check SQL (DuckDB dialect) for the basket pairs, by a plain self-join.
+ITEM_PAIRS_BOUGHT_TOGETHER_SQL = f"""
+WITH b AS (
+  SELECT DISTINCT user_id, item_id FROM shop_transactions
+  WHERE {_q.TRANSACTIONS_RULE} AND user_id IS NOT NULL AND item_id IS NOT NULL
+), s AS (SELECT item_id, count(*) AS support FROM b GROUP BY 1),
+n AS (SELECT count(DISTINCT user_id) AS users FROM b),
+p AS (
+  SELECT x.item_id AS item_a, y.item_id AS item_b, count(*) AS users
+  FROM b x JOIN b y ON x.user_id = y.user_id AND x.item_id < y.item_id
+  GROUP BY 1, 2 HAVING count(*) >= 3
+)
+SELECT p.item_a, p.item_b, p.users, sa.support AS support_a, sb.support AS support_b,
+       p.users * CAST(n.users AS DOUBLE) / (sa.support * sb.support) AS lift
+FROM p JOIN s sa ON sa.item_id = p.item_a JOIN s sb ON sb.item_id = p.item_b, n
+"""

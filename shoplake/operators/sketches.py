@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.functions import sqltext as _q
 from shoplake.functions.money import finite
 from shoplake.functions.text import label
 from shoplake.functions.timeparse import parse_instant, utc_date
@@ -84,3 +85,15 @@ def approx_heavy_users(clicks: DataFrame, share: float = 0.01, k: int = 200) ->
     return (counted.join(days, "event_date")
             .where(F.col("est_clicks") >= F.lit(share) * F.col("_n"))
             .select("event_date", "user_id", "est_clicks"))
+
+
+# Check SQL (DuckDB dialect): the heavy users this job reports, counted exactly.
+APPROX_HEAVY_USERS_SQL = f"""
+WITH r AS (
+  SELECT CAST({_q.instant('ts')} AS DATE) AS event_date, user_id
+  FROM clickstream WHERE {_q.CLICKS_RULE} AND {_q.instant('ts')} IS NOT NULL
+), d AS (SELECT event_date, count(*) AS n FROM r GROUP BY 1),
+u AS (SELECT event_date, user_id, count(*) AS est_clicks FROM r GROUP BY 1, 2)
+SELECT u.event_date, u.user_id, u.est_clicks FROM u JOIN d USING (event_date)
+WHERE u.est_clicks >= 0.01 * d.n
+"""

@@ -11,6 +11,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from shoplake.datasets import CLICKS, PARTITION_COLUMNS
 from shoplake.operators import reports
 from shoplake.operators.quality import valid_clicks
+from shoplake.operators.stamps import as_utc
 from shoplake.sinks.files import day_folder, write_day
 from shoplake.sources.files import read_processed_day
 
@@ -34,7 +35,7 @@ def curated_write(users: DataFrame, transactions: DataFrame, clicks: DataFrame,
 def read_curated_day(spark: SparkSession, curated_root: str, report: str, run_ts: dt.datetime,
                      schema: StructType | None = None) -> DataFrame:
     """A curated report for one run day, with its partition columns."""
-    t = run_ts
+    t = as_utc(run_ts)
     day = dt.date(t.year, t.month, t.day)
     return read_processed_day(spark, f"{curated_root.rstrip('/')}/{report}", day, schema, with_partitions=True)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from shoplake import jobs
-from shoplake.operators import clicks, profiles, quality, reports, sequences
+from shoplake.operators import clicks, models, profiles, quality, reports, sequences, sketches
 from tests.compare import check_against_sql
 
 CASES = [
@@ -65,3 +65,24 @@ MORE_CASES = [
 def test_stateful_report_matches_sql(spark, medium_dir, odd_dir, which, name, sql):
     folder = medium_dir if which == "medium" else odd_dir
     check_against_sql(getattr(jobs, name)(spark, folder), sql, folder)
+
+
+EXACT_CASES = [
+    ("approx_heavy_users", sketches.APPROX_HEAVY_USERS_SQL),
+    ("item_pairs_bought_together", models.ITEM_PAIRS_BOUGHT_TOGETHER_SQL),
+    ("partition_stamp", jobs.PARTITION_STAMP_SQL),
+    ("load_stamp", jobs.LOAD_STAMP_SQL),
+    ("conform_types", jobs.CONFORM_TYPES_SQL),
+    ("raw_to_processed", quality.QUALITY_SUMMARY_SQL),
+    ("reject_write", quality.REJECTED_TRANSACTIONS_SQL),
+    ("jdbc_load", quality.VALID_TRANSACTIONS_SQL),
+    ("event_type_partitioned_write", jobs.EVENT_TYPE_PARTITIONED_WRITE_SQL),
+    ("curated_write", jobs.CURATED_WRITE_SQL),
+    ("catalog_register", jobs.CATALOG_REGISTER_SQL),
+    ("processed_to_serving", jobs.PROCESSED_TO_SERVING_SQL),
+]
+
+
+@pytest.mark.parametrize("name,sql", EXACT_CASES, ids=[c[0] for c in EXACT_CASES])
+def test_job_matches_sql(spark, medium_dir, name, sql):
+    check_against_sql(getattr(jobs, name)(spark, medium_dir), sql, medium_dir)
