@@ -519,3 +519,9 @@ SELECT 'users' AS table_name, count(*) AS rows_loaded FROM shop_users WHERE {_q.
 UNION ALL SELECT 'transactions', count(*) FROM shop_transactions WHERE {_q.TRANSACTIONS_RULE}
 UNION ALL SELECT 'clickstream', count(*) FROM clickstream WHERE {_q.CLICKS_RULE}
 """
+
+
+def sessions_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions, session length, clicks per session and purchase rate per signup channel."""
+    users, _, clicks = _tables(spark, folder)
+    return sequences.sessions_by_channel(clicks, users)

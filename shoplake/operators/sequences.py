@@ -231,3 +231,40 @@ SELECT from_page, to_page, count(*) AS transitions, count(DISTINCT user_id) AS u
 FROM m WHERE prev IS NOT NULL AND epoch_us(instant) - epoch_us(prev) < 1800000000
 GROUP BY 1, 2
 """
+
+
+def sessions_by_channel(clicks: DataFrame, users: DataFrame) -> DataFrame:
+    """Sessions, average length, average clicks and purchase rate per signup
+    channel of the user's current profile (NULL channel for users without a
+    valid profile). Sessions are folded per user before the profile join, so
+    a crawler's thousands of sessions become one row."""
+    from shoplake.operators.reports import latest_valid_users
+    sessions = sessionize_clicks(clicks)
+    per_user = sessions.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("_sessions"),
+        (F.sum(F.unix_micros("session_end") - F.unix_micros("session_start")) / F.lit(1e6)).alias("_seconds"),
+        F.sum("clicks").alias("_clicks"),
+        F.count(F.when(F.col("purchased"), 1)).alias("_bought"))
+    channels = latest_valid_users(users).select("user_id", label("signup_channel").alias("channel"))
+    joined = per_user.join(channels, "user_id", "left")
+    return joined.groupBy("channel").agg(
+        F.sum("_sessions").cast("long").alias("sessions"),
+        (F.sum("_seconds") / F.sum("_sessions")).alias("avg_session_seconds"),
+        (F.sum("_clicks") / F.sum("_sessions")).alias("avg_clicks"),
+        (F.sum("_bought") / F.sum("_sessions")).alias("purchase_rate"),
+    )
+
+
+SESSIONS_BY_CHANNEL_SQL = f"""
+WITH s AS ({SESSIONIZE_CLICKS_SQL}),
+p AS (
+  SELECT user_id, {_q.label('signup_channel')} AS channel FROM shop_users WHERE {_q.USERS_RULE}
+  QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY landed_on DESC, source_file DESC, line_no DESC) = 1
+)
+SELECT p.channel, count(*) AS sessions,
+       avg(epoch(s.session_end) - epoch(s.session_start)) AS avg_session_seconds,
+       avg(s.clicks) AS avg_clicks,
+       avg(CASE WHEN s.purchased THEN 1.0 ELSE 0.0 END) AS purchase_rate
+FROM s LEFT JOIN p ON s.user_id = p.user_id
+GROUP BY 1
+"""

@@ -53,6 +53,7 @@ def test_report_matches_sql(spark, medium_dir, odd_dir, which, name, sql):
 MORE_CASES = [
     ("sessionize_clicks", sequences.SESSIONIZE_CLICKS_SQL),
     ("page_transitions", sequences.PAGE_TRANSITIONS_SQL),
+    ("sessions_by_channel", sequences.SESSIONS_BY_CHANNEL_SQL),
     ("user_latest_profile", profiles.USER_LATEST_PROFILE_SQL),
     ("transaction_upsert", profiles.TRANSACTION_UPSERT_SQL),
     ("users_change_history", profiles.USERS_CHANGE_HISTORY_SQL),
