@@ -121,3 +121,19 @@ def test_report_plans_stay_in_the_jvm_and_prune_columns(spark, small_dir):
     plan = plan_of(jobs.revenue_by_country(spark, small_dir))
     assert "ReadSchema: struct<user_id:string,price:double,quantity:int,total:double>" in plan
     assert "PushedFilters: [IsNotNull(price), IsNotNull(quantity)" in plan
+
+
+def test_per_user_windows_are_spread_over_hours(spark, small_dir):
+    """Ordering a user's clicks shuffles the rows by (user, hour); the only
+    shuffle by user alone carries the per-(user, hour) summary."""
+    import re
+    for name in ("sessionize_clicks", "page_transitions"):
+        plan = plan_of(getattr(jobs, name)(spark, small_dir))
+        assert re.search(r"hashpartitioning\(user_id#\d+, _bucket#\d+L?, \d+\)", plan), name
+        assert len(re.findall(r"hashpartitioning\(user_id#\d+, \d+\)", plan)) <= 1, name
+
+
+def test_latest_profile_is_an_aggregate_not_a_window(spark, small_dir):
+    plan = plan_of(jobs.revenue_by_country_current(spark, small_dir))
+    assert "Window" not in plan
+    assert "partial_max" in plan
