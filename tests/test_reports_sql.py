@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from shoplake import jobs
-from shoplake.operators import clicks, models, profiles, quality, reports, sequences, sketches
+from shoplake.operators import clicks, models, profiles, quality, records, reports, sequences, sketches
 from tests.compare import check_against_sql
 
 CASES = [
@@ -74,6 +74,7 @@ EXACT_CASES = [
     ("partition_stamp", jobs.PARTITION_STAMP_SQL),
     ("load_stamp", jobs.LOAD_STAMP_SQL),
     ("conform_types", jobs.CONFORM_TYPES_SQL),
+    ("normalize_clicks", records.NORMALIZE_CLICKS_SQL),
     ("raw_to_processed", quality.QUALITY_SUMMARY_SQL),
     ("reject_write", quality.REJECTED_TRANSACTIONS_SQL),
     ("jdbc_load", quality.VALID_TRANSACTIONS_SQL),
