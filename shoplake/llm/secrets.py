@@ -61,7 +61,7 @@ def two_sided(z: Column) -> Column:
 
 def randomness(token: Column) -> Column:
     """P-value for "the characters are drawn uniformly and independently from the token's encoding"."""
-    text = F.rtrim(F.lit("="), token)
+    text = F.rtrim(token, F.lit("="))
     n = F.length(text).cast("double")
     # Encodings by what the token holds: hex, base 32, letters and digits, base 64.
     alphabet = (F.when(text.rlike("^([0-9a-f]+|[0-9A-F]+)$"), "0123456789abcdef").when(text.rlike("^[A-Z2-7]+$"), "abcdefghijklmnopqrstuvwxyz234567")
