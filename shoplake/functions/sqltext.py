@@ -28,6 +28,11 @@ def instant(x: str) -> str:
     )
 
 
+def zoned_instant(x: str) -> str:
+    """SQL for the UTC instant of an ISO text with a zone (NULL without one)."""
+    return rf"(CASE WHEN regexp_matches({x}, '(Z|[+-]\d{{2}}:\d{{2}})$') THEN {instant(x)} END)"
+
+
 def iso_date(x: str) -> str:
     """SQL for a yyyy-MM-dd text as a date (NULL for other forms)."""
     return rf"(CASE WHEN regexp_full_match({x}, '\d{{4}}-\d{{2}}-\d{{2}}') THEN try_cast({x} AS DATE) END)"

@@ -25,13 +25,15 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_instant(text) -> Column:
+def parse_instant(text, need_zone: bool = False) -> Column:
     """The instant an ISO text denotes, as a timestamp; NULL when it doesn't parse.
 
     Text without a zone is read as UTC whatever the session zone is, by
-    appending ``Z`` before the cast.
+    appending ``Z`` before the cast; with ``need_zone`` it doesn't parse.
     """
     t = _col(text)
+    if need_zone:
+        return F.when(t.rlike(INSTANT_PATTERN) & t.rlike(ZONE_PATTERN), t.try_cast("timestamp"))
     zoned = F.when(t.rlike(ZONE_PATTERN), t).otherwise(F.concat(t, F.lit("Z")))
     return F.when(t.rlike(INSTANT_PATTERN), zoned.try_cast("timestamp"))
 

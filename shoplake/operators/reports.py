@@ -114,16 +114,17 @@ def revenue_by_payment_type(transactions: DataFrame) -> DataFrame:
 
 def customer_value(transactions: DataFrame) -> DataFrame:
     """Per buyer: orders, revenue, average order value, first and last purchase,
-    counting each transaction id once in its latest valid version."""
-    valid = (transactions.where(TRANSACTIONS.keeps())
-             .where(F.col("user_id").isNotNull() & F.col("transaction_id").isNotNull()))
-    latest = latest_by(valid, ["transaction_id"], LANDING_ORDER, ["user_id", "total", "created_at"])
+    counting each transaction id once in its latest valid version. A row without
+    an id is an order of its own, known by its file and line."""
+    line = F.when(F.col("transaction_id").isNull(), F.struct("source_file", "line_no"))
+    valid = transactions.where(TRANSACTIONS.keeps()).where(F.col("user_id").isNotNull()).withColumn("_line", line)
+    latest = latest_by(valid, ["transaction_id", "_line"], LANDING_ORDER, ["user_id", "total", "created_at"])
     return latest.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum(cents("total")).alias("_cents"),
         F.count(F.when(finite("total"), F.lit(1))).alias("_finite"),
-        F.min(parse_instant("created_at")).alias("first_purchase"),
-        F.max(parse_instant("created_at")).alias("last_purchase"),
+        F.min(parse_instant("created_at", need_zone=True)).alias("first_purchase"),
+        F.max(parse_instant("created_at", need_zone=True)).alias("last_purchase"),
     ).select(
         "user_id", "orders", _revenue_col().alias("revenue"),
         (_revenue_col() / F.col("_finite")).alias("avg_order"),
@@ -167,7 +168,7 @@ def cohort_retention(transactions: DataFrame, users: DataFrame) -> DataFrame:
     ).where(F.col("cohort_month").isNotNull())
     sizes = profiles.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
     buys = (valid_transactions(transactions)
-            .select("user_id", F.trunc(utc_date(parse_instant("created_at")), "month").alias("buy_month"))
+            .select("user_id", F.trunc(utc_date(parse_instant("created_at", need_zone=True)), "month").alias("buy_month"))
             .where(F.col("buy_month").isNotNull() & F.col("user_id").isNotNull())
             .distinct())
     active = (buys.join(profiles, "user_id")
@@ -249,12 +250,13 @@ FROM g
 """
 
 CUSTOMER_VALUE_SQL = f"""
-WITH t AS (SELECT * FROM {_VALID_TX} WHERE user_id IS NOT NULL AND transaction_id IS NOT NULL
-           QUALIFY row_number() OVER (PARTITION BY transaction_id
+WITH t AS (SELECT * FROM {_VALID_TX} WHERE user_id IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY transaction_id, CASE WHEN transaction_id IS NULL THEN source_file END,
+                                                   CASE WHEN transaction_id IS NULL THEN line_no END
                                       ORDER BY landed_on DESC, source_file DESC, line_no DESC) = 1)
 SELECT user_id, count(*) AS orders, {_q.revenue('total')} AS revenue,
        {_q.revenue('total')} / count({_q.cents('total')}) AS avg_order,
-       min({_q.instant('created_at')}) AS first_purchase, max({_q.instant('created_at')}) AS last_purchase
+       min({_q.zoned_instant('created_at')}) AS first_purchase, max({_q.zoned_instant('created_at')}) AS last_purchase
 FROM t GROUP BY user_id
 """
 
@@ -279,7 +281,7 @@ WITH u AS (
   SELECT user_id, date_trunc('month', {_q.iso_date('signup_date')}) AS cohort_month FROM {_LATEST_USERS}
 ), u2 AS (SELECT * FROM u WHERE cohort_month IS NOT NULL),
 b AS (
-  SELECT DISTINCT user_id, date_trunc('month', CAST({_q.instant('created_at')} AS DATE)) AS buy_month
+  SELECT DISTINCT user_id, date_trunc('month', CAST({_q.zoned_instant('created_at')} AS DATE)) AS buy_month
   FROM {_VALID_TX}
 ), sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM u2 GROUP BY 1)
 SELECT CAST(u2.cohort_month AS DATE) AS cohort_month,

@@ -34,7 +34,7 @@ def approx_distinct_items(transactions: DataFrame, rsd: float = 0.01) -> DataFra
     """Estimated distinct items sold per normalised category and UTC month,
     with exact transaction counts."""
     tx = (valid_transactions(transactions).where(F.col("item_id").isNotNull())
-          .withColumn("_t", parse_instant("created_at")).where(F.col("_t").isNotNull()))
+          .withColumn("_t", parse_instant("created_at", need_zone=True)).where(F.col("_t").isNotNull()))
     return tx.groupBy(label("item_category").alias("category"),
                       F.trunc(utc_date("_t"), "month").alias("month")).agg(
         F.approx_count_distinct("item_id", rsd).alias("items"),
