@@ -89,10 +89,6 @@ def quality_summary(users: DataFrame, transactions: DataFrame, clicks: DataFrame
             .unionByName(dataset_counts(clicks, CLICKS)))
 
 
-def empty_summary(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], SUMMARY_SCHEMA)
-
-
 def reject_reasons(df: DataFrame, dataset: Dataset, landed_date) -> DataFrame:
     """Failing rows per (landed_date, reason); each rule part checked on its own.
 

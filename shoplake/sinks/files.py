@@ -50,13 +50,6 @@ def write_day(df: DataFrame, root: str, run_ts: dt.datetime, fmt: str = "parquet
     return path
 
 
-def write_partitioned(df: DataFrame, root: str, partition_by: list[str], mode: str = "overwrite") -> None:
-    """Write ``df`` partitioned by ``partition_by`` under ``root``, replacing
-    only the partitions present in ``df`` (dynamic overwrite)."""
-    (df.write.mode(mode).option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(root))
-
-
 def write_rejects(df: DataFrame, root: str, dataset: str, run_ts: dt.datetime) -> str:
     """Write rejects as headed CSV to ``root/error/<dataset>/<run day>/``."""
     return write_day(df, f"{root.rstrip('/')}/error/{dataset}", run_ts, "csv", CSV_OPTIONS)
