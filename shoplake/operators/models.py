@@ -121,6 +121,10 @@ def user_segments(clicks: DataFrame, transactions: DataFrame, k: int = 4, seed:
             .select("user_id", "x1", "x2", "x3", F.col("segment").cast("int"), "c1", "c2", "c3"))
 
 
+#: Distinct items that most buyers don't exceed.
+FEW_ITEMS = 20
+
+
 def item_recommendations(transactions: DataFrame, top: int = 10, rank: int = 16,
                          seed: int = 5) -> DataFrame:
     """Top items per user from implicit purchase feedback with ALS.
@@ -140,7 +144,13 @@ def item_recommendations(transactions: DataFrame, top: int = 10, rank: int = 16,
     als = ALS(rank=rank, implicitPrefs=True, userCol="u", itemCol="i", ratingCol="rating",
               coldStartStrategy="drop", seed=seed, maxIter=10, regParam=0.05)
     model = als.fit(ratings)
-    recs = model.recommendForAllUsers(top + 20).select("u", F.posexplode("recommendations").alias("_p", "_r"))
+    # What a user already bought goes before the ranking, so a list must be longer by that many items.
+    counts = ratings.groupBy("u").agg(F.count(F.lit(1)).alias("n"))
+    most = counts.agg(F.max("n")).first()[0] or 0
+    recs = model.recommendForUserSubset(counts.where(F.col("n") <= FEW_ITEMS), top + FEW_ITEMS)
+    if most > FEW_ITEMS:
+        recs = recs.unionAll(model.recommendForUserSubset(counts.where(F.col("n") > FEW_ITEMS), top + most))
+    recs = recs.select("u", F.posexplode("recommendations").alias("_p", "_r"))
     recs = recs.select("u", F.col("_r.i").alias("i"), F.col("_r.rating").alias("score"))
     recs = recs.join(ratings.select("u", "i"), ["u", "i"], "left_anti")
     w = Window.partitionBy("u").orderBy(F.desc("score"), F.asc("i"))
@@ -195,7 +205,7 @@ def purchase_propensity(clicks: DataFrame, train_share: float = 0.8) -> DataFram
         (F.unix_micros("session_start") >= F.lit(cut)).alias("held_out"))
 
 
-def transaction_anomaly_scores(transactions: DataFrame, threshold: float = 6.0) -> DataFrame:
+def transaction_anomaly_scores(transactions: DataFrame, threshold: float = 20.0) -> DataFrame:
     """Score valid and invalid transactions by how unusual they are within
     their category: robust z-scores (distance from the category median in
     units of its median absolute deviation) of unit price, quantity and the
@@ -205,20 +215,22 @@ def transaction_anomaly_scores(transactions: DataFrame, threshold: float = 6.0)
     tx = (transactions.where(F.col("transaction_id").isNotNull())
           .select("transaction_id", "user_id", label("item_category").alias("category"),
                   "price", "quantity", "total", label("payment_type").alias("payment"),
-                  landed.alias("landed_on")))
+                  landed.alias("landed_on"))
+          # Joins never match NULL; transactions without a category are a category of their own.
+          .withColumn("_c", F.coalesce("category", F.lit(""))).withColumn("_p", F.coalesce("payment", F.lit(""))))
     tx = tx.withColumn("_gap", F.when(finite("total") & F.col("price").isNotNull() & F.col("quantity").isNotNull(),
                                       F.abs(F.col("total") - F.col("price") * F.col("quantity"))
                                       / F.greatest(F.abs(F.col("price") * F.col("quantity")), F.lit(0.01))))
-    med = tx.groupBy("category").agg(
+    med = tx.groupBy("_c").agg(
         F.percentile_approx("price", 0.5, 1000).alias("_mp"),
         F.percentile_approx(F.col("quantity").cast("double"), 0.5, 1000).alias("_mq"))
-    dev = tx.join(med, "category", "left").groupBy("category").agg(
+    dev = tx.join(med, "_c", "left").groupBy("_c").agg(
         F.percentile_approx(F.abs(F.col("price") - F.col("_mp")), 0.5, 1000).alias("_dp"),
         F.percentile_approx(F.abs(F.col("quantity") - F.col("_mq")), 0.5, 1000).alias("_dq"))
-    pay = tx.groupBy("category", "payment").agg(F.count(F.lit(1)).alias("_np"))
-    per_cat = tx.groupBy("category").agg(F.count(F.lit(1)).alias("_nc"))
-    scored = (tx.join(med, "category", "left").join(dev, "category", "left")
-              .join(pay, ["category", "payment"], "left").join(per_cat, "category", "left"))
+    pay = tx.groupBy("_c", "_p").agg(F.count(F.lit(1)).alias("_np"))
+    per_cat = tx.groupBy("_c").agg(F.count(F.lit(1)).alias("_nc"))
+    scored = (tx.join(med, "_c", "left").join(dev, "_c", "left")
+              .join(pay, ["_c", "_p"], "left").join(per_cat, "_c", "left"))
     z_price = F.abs(F.col("price") - F.col("_mp")) / F.greatest(F.col("_dp") * 1.4826, F.lit(0.01))
     z_qty = F.abs(F.col("quantity") - F.col("_mq")) / F.greatest(F.col("_dq") * 1.4826, F.lit(0.5))
     rarity = -F.log10(F.col("_np") / F.col("_nc"))
