@@ -45,7 +45,7 @@ def write_clicks_by_event_type(clicks: DataFrame, root: str, run_ts: dt.datetime
     ``action`` as sent (a NULL action gets its own partition), replacing the
     whole run day."""
     path = day_folder(root, run_ts)
-    valid_clicks(clicks).write.mode("overwrite").partitionBy("action").parquet(path)
+    valid_clicks(clicks).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("action").parquet(path)
     return path
 
 

@@ -1,11 +1,11 @@
 """Applying a keyed merge one landing day at a time, with stored versions.
 
 The target is a folder of versions, one sub-folder per merged landing day
-(``day=yyyy-MM-dd``); the newest one is the current state. A run merges only
-the landing days after the newest merged one, in order, so replaying a day
-already merged changes nothing, and a run stopped half-way resumes from the
-last complete version (a version becomes visible only once its write has
-committed its ``_SUCCESS`` marker).
+(``day=yyyy-MM-dd``); the newest one is the current state. A folder beside the
+target records how many rows of its day each version holds. A run starts at the first landing day
+that is new or has got more rows since, and merges it and all later days again,
+so a second delivery of a day isn't lost, and replaying merged days changes
+nothing. A run stopped half-way resumes from the last complete version.
 """
 
 from __future__ import annotations
@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+RECORD = "day date, rows long, stamp long"
+
+
 def _merged_days(spark: SparkSession, target: str) -> list[dt.date]:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -36,19 +39,24 @@ def merge_by_landing_day(rows: DataFrame, target: str,
                          merge: Callable[[DataFrame | None, DataFrame], DataFrame],
                          day_col: str = "landed_on") -> DataFrame:
     """Merge ``rows`` into the versioned ``target`` one ``day_col`` value at a
-    time with ``merge(state, day_rows)``; return the newest state."""
-    spark = rows.sparkSession
-    merged = _merged_days(spark, target)
-    last = merged[-1] if merged else None
-    state = spark.read.parquet(f"{target}/day={last.isoformat()}") if last else None
-    # The distinct landing days: one row per calendar day, a bounded list.
-    days = sorted(r[0] for r in rows.select(day_col).distinct().collect() if r[0] is not None)
-    for day in days:
-        if last is not None and day <= last:
-            continue
-        new_state = merge(state, rows.where(F.col(day_col) == F.lit(day)))
-        path = f"{target}/day={day.isoformat()}"
-        new_state.write.mode("overwrite").parquet(path)
+    time with ``merge(state, day_rows)``; return the newest state. ``rows`` has
+    all that landed on the days it holds."""
+    spark, records = rows.sparkSession, f"{target.rstrip('/')}-merged"
+    # One row per calendar day, a bounded list.
+    landed = {r[0]: r[1] for r in rows.where(F.col(day_col).isNotNull()).groupBy(day_col).count().collect()}
+    versions = _merged_days(spark, target)
+    spark.createDataFrame([], RECORD).write.mode("ignore").parquet(f"{records}/of=none")  # a run may stop before its first record
+    known = {r.day: r for r in spark.read.schema(RECORD).parquet(records).collect()}
+    state, stamp, latest = None, 0, max((r.stamp for r in known.values()), default=0)
+    for day in sorted({*landed, *versions}):
+        path, record = f"{target}/day={day.isoformat()}", known.get(day)
+        # A version stands if it has all of its day's rows and was made after the version before it.
+        if day in versions and record and record.rows >= landed.get(day, 0) and record.stamp > stamp:
+            stamp = record.stamp
+        else:
+            latest += 1
+            stamp = latest
+            merge(state, rows.where(F.col(day_col) == F.lit(day))).write.mode("overwrite").parquet(path)
+            spark.createDataFrame([(day, landed.get(day, 0), stamp)], RECORD).coalesce(1).write.mode("overwrite").parquet(f"{records}/of={day.isoformat()}")
         state = spark.read.parquet(path)
-        last = day
     return state

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "shoplake",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Build (or get) a session configured the way the jobs expect.
 
     Adaptive execution re-plans joins and coalesces small shuffle partitions at
@@ -19,7 +19,6 @@ def build_session(master: str = "local[*]", app_name: str = "shoplake",
     """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -28,6 +27,9 @@ def build_session(master: str = "local[*]", app_name: str = "shoplake",
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
     )
+    if shuffle_partitions or master.startswith("local"):
+        # A cluster's own setting holds unless the caller gives one.
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions or 8))
     if master.startswith("local") and "spark.sql.warehouse.dir" not in (extra or {}):
         # A local session keeps its catalog files out of the working folder;
         # a cluster session uses the cluster's shared warehouse.
@@ -49,11 +51,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster this is ``spark.checkpoint.dir``, a folder every executor can
     reach (Spark also uses it for ``DataFrame.checkpoint``). Only when the
-    session names none (a local test session) is a fresh local folder made and
-    registered as the context's checkpoint folder.
+    session names none is a fresh local folder made and registered as the
+    context's checkpoint folder; on a cluster, whose executors wouldn't share
+    it, that is an error.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not root and not sc.master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="shoplake-ckpt-")
     if sc.getCheckpointDir() is None:

@@ -8,6 +8,7 @@ import glob
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from shoplake import jobs
@@ -137,3 +138,26 @@ def test_latest_profile_is_an_aggregate_not_a_window(spark, small_dir):
     plan = plan_of(jobs.revenue_by_country_current(spark, small_dir))
     assert "Window" not in plan
     assert "partial_max" in plan
+
+
+def test_second_delivery_of_a_landing_day_is_merged(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "a", dt.date(2026, 3, 1)), (2, "b", dt.date(2026, 3, 1)), (3, "c", dt.date(2026, 3, 2))], "k int, v string, landed_on date")
+
+    def merge(state, day):
+        day = day.select("k", "v")
+        return day if state is None else state.join(day, "k", "left_anti").unionByName(day)
+
+    target = str(tmp_path / "merged")
+    assert merge_by_landing_day(rows.where("k != 2"), target, merge).count() == 2
+    assert merge_by_landing_day(rows, target, merge).count() == 3
+    assert merge_by_landing_day(rows, target, merge).count() == 3
+
+
+def test_cluster_session_needs_a_shared_folder():
+    from types import SimpleNamespace
+
+    from shoplake.session import checkpoint_root
+
+    context = SimpleNamespace(getCheckpointDir=lambda: None, master="yarn")
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        checkpoint_root(SimpleNamespace(sparkContext=context, conf={}))
