@@ -9,6 +9,7 @@ of one length which sequences they go to, and a join carries it out.
 
 from __future__ import annotations
 
+import gc
 import os
 import zlib
 from bisect import bisect_left, insort
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from shoplake.llm.tables import stored
 from shoplake.llm.textarrays import slices
 
-MAX_KNOWN_WORDS = 600_000
+MAX_KNOWN_WORDS = 800_000
 #: Rows of one length that one task numbers.
 ROWS_PER_SLOT = 200_000
 
@@ -41,44 +42,40 @@ class WordTokens(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.unknown: list[bytes] = []
-
-    def __missing__(self, chunk: bytes) -> bytes:
-        self.unknown.append(chunk)
-        return b""
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def learn(self) -> None:
-        """Tokenize the chunks met for the first time; a letter before a final comma or stop ends a token."""
-        split = {w: w[:-1] if w[-1:] in (b",", b".") and w[-2:-1].isalnum() else w for w in set(self.unknown)}
+    def learn(self, unknown: set[bytes]) -> None:
+        """Tokenize chunks met for the first time; a letter before a final comma or stop ends a token."""
+        split = {w: w[:-1] if w[-1:] in (b",", b".") and w[-2:-1].isalnum() else w for w in unknown}
         stems = [w for w in set(split.values()) | {b",", b"."} if w not in self]
         for w, e in zip(stems, self.tokenizer.encode_batch_fast([w.decode() for w in stems], add_special_tokens=False)):
             self[w] = np.array(e.ids, "<u4").tobytes()
         for w, stem in split.items():
             if w is not stem:
                 self[w] = self[stem] + self[w[-1:]]
-        self.unknown = []
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text."""
         if len(self) > MAX_KNOWN_WORDS:
             self.clear()
-        out, again = [], []
-        for i, text in enumerate(texts):
+        parts, gaps = [], []
+        for text in texts:
             if b"<|" in text:  # may hold a special token, which is case-sensitive
-                out.append(self.whole(text.decode()))
+                parts.append([self.whole(text.decode())])
                 continue
-            chunks, before = text.lower().replace(b"\n", b" ").split(b" "), len(self.unknown)
-            out.append(b"".join(map(self.__getitem__, chunks)))
-            if len(self.unknown) > before:
-                again.append((i, chunks))
-        if again:
-            self.learn()
-        for i, chunks in again:
-            out[i] = b"".join(map(self.__getitem__, chunks))
-        return out
+            chunks = text.lower().replace(b"\n", b" ").split(b" ")
+            found = list(map(self.get, chunks))
+            parts.append(found)
+            at = -1
+            for _ in range(found.count(None)):
+                at = found.index(None, at + 1)
+                gaps.append((found, at, chunks[at]))
+        self.learn({chunk for _, _, chunk in gaps})
+        for found, at, chunk in gaps:
+            found[at] = self[chunk]
+        return list(map(b"".join, parts))
 
 
 _known: dict[str, WordTokens] = {}
@@ -101,7 +98,10 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) ->
         for batch in slices(batches, "text", 4 << 20):
             rows = []
             texts = batch.column("text").cast(pa.large_binary()).to_pylist()
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), known.encode([t or b"" for t in texts])):
+            gc.disable()  # nothing here refers in circles, and walking the known words would take a third of the time
+            encoded = known.encode([t or b"" for t in texts])
+            gc.enable()
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoded):
                 ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
