@@ -1,7 +1,7 @@
 """Removal of byte strings that occur more than once in a corpus, by suffix arrays.
 
 Equal strings of ``length`` bytes hold the same anchor: the least hashed
-k-gram inside them. Only text around anchors that occur more than once can
+k-gram inside them. Only strings whose anchor occurs more than once can
 repeat, and all places that share an anchor meet in one part. Each part is
 small enough for a suffix array of its own, whose adjacent common prefixes
 give exactly the strings that repeat.
@@ -9,6 +9,7 @@ give exactly the strings that repeat.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -25,14 +26,21 @@ GRAM = 32
 PART_BYTES = 2 << 20
 #: Places of one anchor up to which they go to a suffix array.
 COMMON = 20_000
+#: Instead of a part: strings that are counted, and spans known to repeat.
+COUNTED, KNOWN = -1, -2
 PLACE = np.uint64((1 << 31) - 1)
 
 
-def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Byte places of the anchors of every string of ``length`` bytes within a text, and their hashes."""
+def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every string of ``length`` bytes within a text, grouped by its anchor.
+
+    The anchor is the string's leftmost k-gram of least hash, so equal strings
+    have equal anchors. Successive strings with one anchor are given by the
+    places of the first and the last, and the anchor's hash.
+    """
     m = len(data) - GRAM + 1
     if m < 1:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
     at = np.arange(m)
     h = span_hashes(data, at, at + GRAM)
     least, span, wanted = (h & ~PLACE) | at.astype(np.uint64), 1, length - GRAM + 1
@@ -43,9 +51,11 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
         least = np.minimum(least[:len(least) - (wanted - span)], least[wanted - span:])
     starts = np.arange(len(least))
     text = np.searchsorted(offsets, starts, side="right") - 1
-    found = (least[starts + length <= offsets[text + 1]] & PLACE).astype(np.int64)
-    found = np.unique(found[np.diff(found, prepend=-1) != 0])
-    return found, h[found]
+    starts = starts[starts + length <= offsets[text + 1]]
+    found = (least[starts] & PLACE).astype(np.int64)
+    new = np.diff(found, prepend=-1) != 0
+    last = np.append(new[1:], True) if len(new) else new
+    return starts[new], starts[last], h[found[new]]
 
 
 def suffix_array(t: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -176,17 +186,17 @@ def remove_repeats(docs: DataFrame, length: int = 200, common: int = COMMON) ->
     def seek(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             data, offsets = buffer(batch.column("text"))
-            at, h = anchors(data, offsets, length)
-            text = np.searchsorted(offsets, at, side="right") - 1
+            first, last, h = anchors(data, offsets, length)
+            text = np.searchsorted(offsets, first, side="right") - 1
             own = pa.array([xxhash.xxh3_128_digest(data[a:b].tobytes()) for a, b in zip(offsets, offsets[1:])], pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(h.view(np.int64)), own.take(pa.array(text)), pa.array((at - offsets[text]).astype(np.int32))],
-                                             names=["anchor", "class", "at"])
+            yield pa.RecordBatch.from_arrays([pa.array(h.view(np.int64)), own.take(pa.array(text)),
+                                              *(pa.array((x - offsets[text]).astype(np.int32)) for x in (first, last))], names=["anchor", "class", "first", "last"])
 
-    place = F.struct("class", "at")
-    found = stored(rows.select("text").mapInArrow(seek, "anchor long, class binary, at int"), "anchors")
-    shared = found.groupBy("anchor").agg(F.min(place).alias("first"), F.max(place).alias("last"), F.count("*").alias("n")).where("first != last")
+    place = F.struct("class", "first")
+    found = stored(rows.select("text").mapInArrow(seek, "anchor long, class binary, first int, last int"), "anchors")
+    shared = found.groupBy("anchor").agg(F.min(place).alias("a"), F.max(place).alias("b"), F.count("*").alias("n")).where("a != b")
     around = found.join(shared.select("anchor", (F.col("n") > common).alias("common")), "anchor")
-    around = stored(around.groupBy("class").agg(F.collect_set(F.struct("anchor", "at", "common")).alias("places")), "shared_anchors")
+    around = stored(around.groupBy("class").agg(F.collect_set(F.struct("anchor", "first", "last", "common")).alias("places")), "shared_anchors")
     parts = 1 + (around.agg(F.sum(F.size("places"))).first()[0] or 0) * 2 * length // PART_BYTES
 
     def with_class(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,40 +207,59 @@ def remove_repeats(docs: DataFrame, length: int = 200, common: int = COMMON) ->
     classed = rows.mapInArrow(with_class, "doc_id long, class binary, text string")
 
     def contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Cut out what is around the anchors, per part and without overlap."""
-        reach = length - GRAM
+        """Cut out the strings of each shared anchor; what a text itself holds twice is known to repeat and cut out once."""
         for batch in slices(batches, "text"):
             out = []
             for own, text, places in zip(batch.column("class").to_pylist(), batch.column("text").cast(pa.binary()).to_pylist(), batch.column("places").to_pylist()):
-                spans: dict[int, list[tuple[int, int]]] = {}
+                seen: dict[tuple[int, bytes], int] = {}
+                twice = set()
                 for p in places:
-                    span = max(0, p["at"] - reach), min(len(text), p["at"] + length)
-                    if p["common"]:
-                        out.append((-1, own, span[0], text[span[0]:span[1]]))
+                    start, end = p["first"], p["last"] + length
+                    key = p["anchor"], text[start:end]
+                    if key in seen:
+                        twice |= {(seen[key], seen[key] + end - start), (start, end)}
                     else:
-                        spans.setdefault(p["anchor"] % parts, []).append(span)
-                out += [(part, own, a, text[a:b]) for part, found in spans.items() for a, b in merged(found)]
+                        seen[key] = start
+                        out.append((COUNTED if p["common"] else p["anchor"] % parts, own, p["anchor"], start, end, key[1]))
+                out += [(KNOWN, own, None, start, end, None) for start, end in merged(twice)]
             if out:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.binary(), pa.int64(), pa.binary()))],
-                                                 names=["part", "class", "start", "bytes"])
+                types = (pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names=["part", "class", "anchor", "start", "end", "bytes"])
 
     once = classed.groupBy("class").agg(F.first("text").alias("text"), F.count("*").alias("copies"))
-    pieces = stored(once.join(around, "class").select("class", "text", "places").mapInArrow(contexts, "part long, class binary, start long, bytes binary"), "contexts")
+    pieces = stored(once.join(around, "class").select("class", "text", "places").mapInArrow(contexts, "part long, class binary, anchor long, start long, end long, bytes binary"), "contexts")
 
     def solve(group: pa.Table) -> pa.Table:
+        """The repeated spans of one part."""
         group = group.combine_chunks()
-        texts = group.column("bytes").to_pylist()
-        ends = np.cumsum([len(t) for t in texts])
-        t = np.frombuffer(b"".join(texts), np.uint8)
-        owner = np.repeat(np.arange(len(texts)), [len(x) for x in texts])
-        places = repeated_places(t, ends[owner] - np.arange(len(t)), length)
-        text = owner[places]
-        start = group.column("start").to_numpy()[text] + places - (ends - [len(x) for x in texts])[text]
-        edges = np.flatnonzero(np.diff(text)) + 1
-        out = [(text_id, a, b) for own, s in zip(np.split(text, edges), np.split(start, edges)) if len(own)
-               for text_id in [own[0]] for a, b in zip(*runs(s, length))]
-        ids, a, b = (np.array(c, np.int64) for c in (zip(*out) if out else ((), (), ())))
-        return pa.table({"class": group.column("class").take(pa.array(ids)), "start": a, "end": b})
+        owner = group.column("class").combine_chunks().dictionary_encode().indices.to_pylist()
+        start, end, text = (group.column(c).to_pylist() for c in ("start", "end", "bytes"))
+        same: dict[tuple[int, bytes], list[int]] = {}
+        for i, key in enumerate(zip(group.column("anchor").to_pylist(), text)):
+            same.setdefault(key, []).append(i)
+        # Equal cuts repeat as a whole. One of each meets the different cuts of its anchor, if there are any.
+        variants = Counter(anchor for anchor, _ in same)
+        out = [(i, start[i], end[i]) for own in same.values() if len(own) > 1 for i in own]
+        heads = sorted((owner[own[0]], start[own[0]], own[0]) for (anchor, _), own in same.items() if variants[anchor] > 1)
+        joined: list[list] = []  # row, start and bytes, without overlap within a text
+        for own, at, i in heads:
+            if joined and owner[joined[-1][0]] == own and at <= (reached := joined[-1][1] + len(joined[-1][2])):
+                joined[-1][2] += text[i][reached - at:] if end[i] > reached else b""
+            else:
+                joined.append([i, at, bytearray(text[i])])
+        if joined:
+            sizes = np.array([len(x[2]) for x in joined])
+            ends = np.cumsum(sizes)
+            t = np.frombuffer(b"".join(x[2] for x in joined), np.uint8)
+            cut = np.repeat(np.arange(len(joined)), sizes)
+            places = repeated_places(t, ends[cut] - np.arange(len(t)), length)
+            for own in np.split(places, np.flatnonzero(np.diff(cut[places])) + 1):
+                if len(own):
+                    i, at, _ = joined[cut[own[0]]]
+                    shift = at - int(ends[cut[own[0]]] - sizes[cut[own[0]]])
+                    out += [(i, a + shift, b + shift) for a, b in zip(*(x.tolist() for x in runs(own, length)))]
+        rows, a, b = (pa.array(c, pa.int64()) for c in (zip(*out) if out else ((), (), ())))
+        return pa.table({"class": group.column("class").take(rows), "start": a, "end": b})
 
     def strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "bytes"):
@@ -241,10 +270,11 @@ def remove_repeats(docs: DataFrame, length: int = 200, common: int = COMMON) ->
 
     schema = "class binary, start long, end long"
     spans = pieces.where("part >= 0").groupBy("part").applyInArrow(solve, schema)
-    counted = pieces.where("part < 0").select("class", "start", "bytes").mapInArrow(strings, "string long, class binary, start long")
+    counted = pieces.where(F.col("part") == COUNTED).select("class", "start", "bytes").mapInArrow(strings, "string long, class binary, start long")
     where = F.struct("class", "start")
     again = counted.groupBy("string").agg(F.min(where).alias("first"), F.max(where).alias("last")).where("first != last").select("string")
     spans = spans.unionAll(counted.join(again, "string").select("class", "start", (F.col("start") + length).alias("end")))
+    spans = spans.unionAll(pieces.where(F.col("part") == KNOWN).select("class", "start", "end"))
     spans = spans.groupBy("class").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     copies = once.where("copies > 1").select("class", F.lit(True).alias("copied"))
 
