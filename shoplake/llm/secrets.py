@@ -71,7 +71,8 @@ def randomness(token: Column) -> Column:
     size = F.length(alphabet).cast("double")
     read = F.translate(F.when(one_case, F.lower(text)).otherwise(text), "-_", "+/")
     codes = F.transform(F.split(read, ""), lambda c: F.position(c, alphabet).cast("double"))
-    squares = F.aggregate(codes, F.lit(0.0), lambda s, c: s + F.size(F.filter(codes, lambda d: d == c)))
+    # How often a character occurs is what the text loses without it: linear in the length of long tokens.
+    squares = F.aggregate(F.split(alphabet, ""), F.lit(0.0), lambda s, c: s + F.pow(n - F.length(F.replace(read, c, F.lit(""))), F.lit(2.0)))
     # Wilson-Hilferty: the cube root of chi-squared over its degrees is close to normal.
     df = size - 1
     chi = F.greatest(F.lit(0.0), size / n * squares - n)
