@@ -14,16 +14,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType
 
-from shoplake.datasets import TRANSACTIONS
+from shoplake.datasets import CLICKS, TRANSACTIONS, USERS
 from shoplake.functions import sqltext as _q
 from shoplake.operators import clicks as click_ops
 from shoplake.operators import models, profiles, quality, records, reports, sequences, sketches, stamps
 from shoplake.plans import curated, serving
 from shoplake.plans import raw_to_processed as landing
+from shoplake.plans import replay
 from shoplake.session import use_utc, work_dir
 from shoplake.sinks import files as file_sinks
 from shoplake.sinks import jdbc as jdbc_sinks
 from shoplake.sources import tables
+from shoplake.sources.jdbc import by_last_digit, read_table
 
 # The run clock used when a caller gives none: a fixed instant keeps reruns
 # of the same job identical. Jobs that stamp rows take run_ts explicitly.
@@ -421,8 +423,8 @@ def jdbc_load(spark: SparkSession, folder: str) -> DataFrame:
     valid = quality.valid_transactions(tables.transactions(spark, folder))
     for _ in range(2):
         jdbc_sinks.write_table(valid, url, "transactions", serving.DERBY_PROPERTIES, encode_nonfinite=True)
-    return serving.loaded_rows(spark, url, "transactions", TRANSACTIONS.schema, serving.DERBY_PROPERTIES,
-                               partition_column="quantity")
+    return read_table(spark, url, "transactions", serving.DERBY_PROPERTIES, schema=TRANSACTIONS.schema,
+                      predicates=by_last_digit("transaction_id"))
 
 
 def _derby_log(spark: SparkSession, folder: str) -> None:
@@ -444,6 +446,35 @@ def processed_to_serving(spark: SparkSession, folder: str, run_ts: dt.datetime =
     return loaded
 
 
+def serving_reports(spark: SparkSession, folder: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Land the tables, load them into the serving tables and run the three
+    dashboard reports there: one row per line of each report."""
+    users, transactions, clicks = _tables(spark, folder)
+    out = work_dir(spark, "dashboard")
+    landing.raw_to_processed(users, transactions, clicks, f"{out}/processed", run_ts, database=_database(out))
+    _derby_log(spark, out)
+    url = serving.derby_url(out)
+    serving.processed_to_serving(spark, f"{out}/processed", _run_day(run_ts), run_ts, url, serving.DERBY_PROPERTIES,
+                                 encode_nonfinite=True)
+    return reports.dashboard_lines(*(serving.serving_rows(spark, url, d, serving.DERBY_PROPERTIES)
+                                     for d in (USERS, TRANSACTIONS, CLICKS)))
+
+
+def replay_rejected_clicks(spark: SparkSession, folder: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Land the clicks, then move the rejects whose time only lacks a zone to
+    the processed clicks; returns the recovered ones."""
+    use_utc(spark)
+    out = work_dir(spark, "replay")
+    landing.process_dataset(tables.clicks(spark, folder), CLICKS, out, run_ts)
+    return replay.replay_rejected_clicks(spark, out, run_ts)
+
+
+def revenue_by_last_page(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales, buyers and revenue by the page that the buyer clicked last before buying."""
+    _, transactions, clicks = _tables(spark, folder)
+    return reports.revenue_by_last_page(clicks, transactions)
+
+
 def curated_write(spark: SparkSession, folder: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Materialise the curated reports for the run day; return the curated
     revenue table of that day."""
@@ -514,6 +545,13 @@ CATALOG_REGISTER_SQL = "\nUNION ALL\n".join(
 
 EXTERNAL_TABLE_SQL = f"SELECT *, {_RUN_PARTS} FROM ({_VALID_CLICKS_TYPED})"
 
+REPLAY_REJECTED_CLICKS_SQL = rf"""
+SELECT event_id, user_id, page, action, {_q.instant('ts')} AS ts
+FROM (SELECT DISTINCT {_q.CLICKS_COLUMNS} FROM clickstream)
+WHERE event_id IS NOT NULL AND user_id IS NOT NULL AND {_q.instant('ts')} IS NOT NULL
+  AND regexp_full_match(ts, '\d{{4}}-\d{{2}}-\d{{2}}[T ]\d{{2}}:\d{{2}}:\d{{2}}')
+"""
+
 PROCESSED_TO_SERVING_SQL = f"""
 SELECT 'users' AS table_name, count(*) AS rows_loaded FROM shop_users WHERE {_q.USERS_RULE}
 UNION ALL SELECT 'transactions', count(*) FROM shop_transactions WHERE {_q.TRANSACTIONS_RULE}

@@ -77,8 +77,12 @@ def buyer_features(clicks: DataFrame, transactions: DataFrame) -> DataFrame:
     )
 
 
+def _distances(centres: list[tuple[float, float, float]]) -> list:
+    return [sum((F.col(f"x{j + 1}") - F.lit(c[j])) ** 2 for j in range(3)) for c in centres]
+
+
 def _nearest(centres: list[tuple[float, float, float]]):
-    dist = [sum((F.col(f"x{j + 1}") - F.lit(c[j])) ** 2 for j in range(3)) for c in centres]
+    dist = _distances(centres)
     best = F.lit(0)
     best_d = dist[0]
     for i in range(1, len(dist)):
@@ -88,13 +92,15 @@ def _nearest(centres: list[tuple[float, float, float]]):
 
 
 def user_segments(clicks: DataFrame, transactions: DataFrame, k: int = 4, seed: int = 11,
-                  max_polish: int = 100) -> DataFrame:
+                  max_polish: int = 1000) -> DataFrame:
     """Cluster users into ``k`` behaviour segments with k-means.
 
     Spark ML's k-means (k-means|| seeding, Lloyd iterations) gives the start;
     Lloyd steps then continue as plain aggregates until no user changes
     segment, so the result is a fixed point: each centre is the mean of its
-    members and every user is nearest to its own centre.
+    members and every user is nearest to its own centre. An emptied segment
+    starts again at the user farthest from its centre. Segments that still
+    change after ``max_polish`` steps raise an error.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
@@ -110,11 +116,18 @@ def user_segments(clicks: DataFrame, transactions: DataFrame, k: int = 4, seed:
         means = assigned.groupBy("segment").agg(*[F.avg(f"x{j}").alias(f"c{j}") for j in (1, 2, 3)]).collect()
         by_seg = {r["segment"]: (r["c1"], r["c2"], r["c3"]) for r in means}
         centres = [by_seg.get(i, centres[i]) for i in range(len(centres))]
+        if empty := [i for i in range(len(centres)) if i not in by_seg]:
+            away = F.least(*_distances(centres), F.lit(float("inf")))
+            far = assigned.withColumn("_away", away).where("_away > 0").orderBy(F.desc("_away"), "user_id").first()
+            if far:
+                centres[empty[0]] = (far.x1, far.x2, far.x3)
         moved = assigned.withColumn("_new", _nearest(centres))
         changed = moved.where(F.col("_new") != F.col("segment")).count()
         if changed == 0:
             break
         assigned = moved.select("user_id", "x1", "x2", "x3", F.col("_new").alias("segment")).checkpoint(eager=True)
+    else:
+        raise RuntimeError(f"user segments still change after {max_polish} steps")
     centre_rows = assigned.sparkSession.createDataFrame(
         [(i, *c) for i, c in enumerate(centres)], "segment int, c1 double, c2 double, c3 double")
     return (assigned.join(F.broadcast(centre_rows), "segment")

@@ -1,7 +1,10 @@
 """The shop's reports over validated data.
 
-Every report takes the landed (raw) DataFrames and applies the validation
-rules itself, so a report can never be fed unvalidated rows by mistake.
+Most reports take the landed (raw) DataFrames and apply the validation rules
+themselves, so they can't be fed unvalidated rows by mistake. The three
+dashboard reports also come in a form for validated rows with typed times
+(``country_revenue``, ``busiest_hours``, ``newest_clicks``), as the processed
+zone, the catalog and the serving tables hold them.
 
 Money is summed in whole cents (see :mod:`shoplake.functions.money`).
 Reports that join transactions to users first reduce transactions to one row
@@ -19,7 +22,7 @@ from shoplake.functions import sqltext as _q
 
 from shoplake.datasets import CLICKS, TRANSACTIONS, USERS
 from shoplake.functions.money import cents, finite
-from shoplake.functions.text import label
+from shoplake.functions.text import label, normalize_page
 from shoplake.functions.timeparse import parse_instant, parse_date, utc_date, utc_hour
 from shoplake.operators.ordering import top_k_per_group, with_position
 from shoplake.operators.quality import valid_clicks, valid_transactions, valid_users
@@ -39,6 +42,18 @@ def latest_valid_users(users: DataFrame) -> DataFrame:
     return latest_by(valid, ["user_id"], LANDING_ORDER, USERS.columns[1:] + LANDING_ORDER)
 
 
+def largest_first(value: str, name: str) -> list:
+    """Order by ``value``, largest first, then by ``name``; NULLs come last."""
+    return [F.desc_nulls_last(value), F.asc_nulls_last(name)]
+
+
+def country_revenue(transactions: DataFrame, users: DataFrame) -> DataFrame:
+    """:func:`revenue_by_country` over validated rows."""
+    per_user = transactions.groupBy("user_id").agg(F.sum(cents("total")).alias("_cents"))
+    return (per_user.join(users.select("user_id", "country"), "user_id")
+            .groupBy("country").agg(_revenue().alias("revenue")).orderBy(*largest_first("revenue", "country")))
+
+
 def revenue_by_country(transactions: DataFrame, users: DataFrame) -> DataFrame:
     """Revenue of valid transactions by the country of their valid users.
 
@@ -46,13 +61,7 @@ def revenue_by_country(transactions: DataFrame, users: DataFrame) -> DataFrame:
     NULL and unknown users drop out; the country is grouped as written.
     Ordered by revenue descending, then country.
     """
-    per_user = (valid_transactions(transactions)
-                .groupBy("user_id").agg(F.sum(cents("total")).alias("_cents")))
-    joined = per_user.join(valid_users(users).select("user_id", "country"), "user_id")
-    return (joined.groupBy("country").agg(_revenue().alias("revenue"))
-            .orderBy(F.desc_nulls_last("revenue"), F.asc_nulls_last("country")))
-
-
+    return country_revenue(valid_transactions(transactions), valid_users(users))
 
 
 def revenue_by_country_current(transactions: DataFrame, users: DataFrame) -> DataFrame:
@@ -181,20 +190,73 @@ def cohort_retention(transactions: DataFrame, users: DataFrame) -> DataFrame:
         "cohort_month", "months_since", "cohort_size", "active_users")
 
 
+def busiest_hours(clicks: DataFrame) -> DataFrame:
+    """:func:`peak_hours` over validated clicks with typed times."""
+    return (clicks.groupBy(utc_hour("ts").alias("activity_hour")).agg(F.count(F.lit(1)).alias("event_count"))
+            .orderBy(*largest_first("event_count", "activity_hour")))
+
+
 def peak_hours(clicks: DataFrame) -> DataFrame:
     """Valid clicks per UTC hour of day, busiest first; unparseable time under NULL."""
-    hours = valid_clicks(clicks).groupBy(utc_hour(parse_instant("ts")).alias("activity_hour"))
-    return (hours.agg(F.count(F.lit(1)).alias("event_count"))
-            .orderBy(F.desc("event_count"), F.asc_nulls_last("activity_hour")))
+    return busiest_hours(CLICKS.conform(valid_clicks(clicks)))
 
 
+def newest_clicks(clicks: DataFrame) -> DataFrame:
+    """:func:`latest_clicks` over validated clicks with typed times."""
+    order = [F.desc_nulls_last("ts")] + [F.asc_nulls_last(c) for c in ("event_id", "user_id", "page", "action")]
+    return with_position(CLICKS.project(clicks), order).select("position", *CLICKS.columns)
 
 
 def latest_clicks(clicks: DataFrame) -> DataFrame:
     """All valid clicks newest first, numbered by position (1 = newest)."""
-    rows = valid_clicks(clicks).withColumn("ts", parse_instant("ts"))
-    order = [F.desc_nulls_last("ts")] + [F.asc_nulls_last(c) for c in ("event_id", "user_id", "page", "action")]
-    return with_position(rows, order).select("position", "event_id", "user_id", "page", "action", "ts")
+    return newest_clicks(CLICKS.conform(valid_clicks(clicks)))
+
+
+def dashboard_lines(users: DataFrame, transactions: DataFrame, clicks: DataFrame) -> DataFrame:
+    """The three dashboard reports over validated, typed rows, one row per line:
+    report, position (from 1, in the report's order), label, value."""
+    hours = with_position(busiest_hours(clicks), largest_first("event_count", "activity_hour"))
+    revenue = with_position(country_revenue(transactions, users), largest_first("revenue", "country"))
+    lines = [("latest_clicks", newest_clicks(clicks), "event_id", F.lit(None)),
+             ("peak_hours", hours, "activity_hour", F.col("event_count")),
+             ("revenue_by_country", revenue, "country", F.col("revenue"))]
+    first, second, third = (
+        df.select(F.lit(report).alias("report"), "position", F.col(name).cast("string").alias("label"), value.cast("double").alias("value"))
+        for report, df, name, value in lines)
+    return first.unionAll(second).unionAll(third)
+
+
+def revenue_by_last_page(clicks: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Credit each valid sale to the page its buyer clicked last before it.
+
+    Of clicks at one instant the greatest page counts. Sales without a buyer,
+    a time or an earlier click go to the NULL page. A user's clicks and sales
+    are ordered within each minute, and the last click is carried from minute
+    to minute over one row each, so no task sorts all of a busy user's clicks.
+    """
+    seen = valid_clicks(clicks).select("user_id", parse_instant("ts").alias("at"), normalize_page("page").alias("page"),
+                                       F.lit(True).alias("clicked"), F.lit(None).cast("long").alias("n"), F.lit(None).cast("long").alias("cents"))
+    sales = valid_transactions(transactions).select("user_id", parse_instant("created_at").alias("at"), F.lit(None).cast("string").alias("page"),
+                                                    F.lit(False).alias("clicked"), F.lit(1).cast("long").alias("n"), cents("total").alias("cents"))
+    placed = F.col("user_id").isNotNull() & F.col("at").isNotNull()
+    sums = [F.sum("n").alias("n"), F.sum("cents").alias("cents")]
+    moments = (seen.unionAll(sales).where(placed).groupBy("user_id", F.date_trunc("minute", "at").alias("minute"), "at")
+               .agg(F.max("page").alias("page"), F.max("clicked").alias("clicked"), *sums))
+    within = Window.partitionBy("user_id", "minute").orderBy("at")
+    click = F.when(F.col("clicked"), F.struct("page"))
+    moments = moments.withColumn("click", F.last(click, ignorenulls=True).over(within))
+    sold = moments.where("n IS NOT NULL").groupBy("user_id", "minute", "click").agg(*sums)
+    # Sales before their minute's first click look back to earlier minutes.
+    ends = (moments.where("clicked").groupBy("user_id", "minute").agg(F.max_by("click", "at").alias("click"))
+            .select("user_id", "minute", "click", F.lit(None).cast("long").alias("n"), F.lit(None).cast("long").alias("cents")))
+    before = Window.partitionBy("user_id").orderBy("minute", F.col("n").isNull())
+    carried = (ends.unionAll(sold.where("click IS NULL"))
+               .withColumn("click", F.last("click", ignorenulls=True).over(before)).where("n IS NOT NULL"))
+    columns = ["user_id", F.col("click.page").alias("page"), "n", "cents"]
+    credited = (sold.where("click IS NOT NULL").select(*columns).unionAll(carried.select(*columns))
+                .unionAll(sales.where(~placed).select("user_id", "page", "n", "cents")))
+    return credited.groupBy("page").agg(F.sum("n").alias("transactions"), F.count_distinct("user_id").alias("buyers"),
+                                        _revenue("cents").alias("revenue"))
 
 
 # Check SQL (DuckDB dialect) stating what the reports above return.
@@ -303,3 +365,26 @@ SELECT row_number() OVER (ORDER BY t DESC NULLS LAST, event_id NULLS LAST, user_
        event_id, user_id, page, action, t AS ts
 FROM (SELECT *, {_q.instant('ts')} AS t FROM clickstream WHERE {_q.CLICKS_RULE})
 """
+
+REVENUE_BY_LAST_PAGE_SQL = f"""
+WITH c AS (SELECT user_id, {_q.instant('ts')} AS at, max({_q.page('page')}) AS page
+           FROM clickstream WHERE {_q.CLICKS_RULE} AND {_q.instant('ts')} IS NOT NULL GROUP BY 1, 2),
+s AS (SELECT user_id, {_q.instant('created_at')} AS at, total FROM {_VALID_TX})
+SELECT c.page, count(*) AS transactions, count(DISTINCT s.user_id) AS buyers, {_q.revenue('s.total')} AS revenue
+FROM s ASOF LEFT JOIN c ON s.user_id = c.user_id AND s.at >= c.at
+GROUP BY 1
+"""
+
+DASHBOARD_LINES_SQL = f"""
+WITH c AS (SELECT event_id, user_id, page, action, {_q.instant('ts')} AS ts FROM clickstream WHERE {_q.CLICKS_RULE}),
+h AS (SELECT hour(ts) AS activity_hour, count(*) AS event_count FROM c GROUP BY 1),
+r AS ({REVENUE_BY_COUNTRY_SQL})
+SELECT 'latest_clicks' AS report,
+       row_number() OVER (ORDER BY ts DESC NULLS LAST, event_id, user_id, page NULLS LAST, action NULLS LAST) AS position,
+       event_id AS label, CAST(NULL AS DOUBLE) AS value FROM c
+UNION ALL
+SELECT 'peak_hours', row_number() OVER (ORDER BY event_count DESC, activity_hour NULLS LAST),
+       CAST(activity_hour AS VARCHAR), CAST(event_count AS DOUBLE) FROM h
+UNION ALL
+SELECT 'revenue_by_country', row_number() OVER (ORDER BY revenue DESC NULLS LAST, country NULLS LAST), country, revenue FROM r
+"""

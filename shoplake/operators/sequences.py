@@ -141,6 +141,8 @@ def page_rank(transitions: DataFrame, damping: float = 0.85, tol: float = 1e-9,
               max_iter: int = 1000) -> DataFrame:
     """PageRank over a weighted edge list (from_page, to_page, transitions).
 
+    Scores that still change by ``tol`` or more after ``max_iter`` steps raise an error.
+
     Power iteration as Spark joins and aggregates: each step spreads every
     page's score along its out-edges in proportion to their weight, spreads
     the score of pages without out-edges (the dangling mass) evenly over all
@@ -193,8 +195,8 @@ def page_rank(transitions: DataFrame, damping: float = 0.85, tol: float = 1e-9,
         ).first()
         ranks, dangling = new.drop("_old"), stats["dangling"] or 0.0
         if stats["delta"] is not None and stats["delta"] < tol:
-            break
-    return ranks.select("page", "score")
+            return ranks.select("page", "score")
+    raise RuntimeError(f"page scores still change after {max_iter} steps")
 
 
 def page_rank_of_pages(clicks: DataFrame) -> DataFrame:

@@ -12,12 +12,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplake import jobs
-from shoplake.datasets import CLICKS_SCHEMA, TRANSACTIONS_SCHEMA, USERS_SCHEMA
-from shoplake.operators import merges
+from shoplake.datasets import CLICKS, CLICKS_SCHEMA, TRANSACTIONS_SCHEMA, USERS_SCHEMA
+from shoplake.operators import merges, reports, sequences
 from shoplake.plans import serving
 from shoplake.plans.merge_days import merge_by_landing_day
-from shoplake.plans.raw_to_processed import raw_to_processed
+from shoplake.plans.raw_to_processed import process_dataset, raw_to_processed
+from shoplake.plans.replay import replay_rejected_clicks
 from shoplake.sinks import jdbc as jdbc_sink
+from shoplake.sinks.files import day_folder, read_csv_day
+from shoplake.sources import tables
+from shoplake.sources.jdbc import by_last_digit, read_table
 
 RUN = dt.datetime(2025, 11, 19, 8, 30)
 
@@ -161,3 +165,38 @@ def test_cluster_session_needs_a_shared_folder():
     context = SimpleNamespace(getCheckpointDir=lambda: None, master="yarn")
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         checkpoint_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_dashboard_reports_agree_on_every_zone(spark, small_dir):
+    out = tempfile.mkdtemp()
+    users, transactions, clicks = (read(spark, small_dir) for read in (tables.users, tables.transactions, tables.clicks))
+    raw_to_processed(users, transactions, clicks, out, RUN, database="dashboards")
+    served = {(r.report, r.position): (r.label, r.value) for r in jobs.serving_reports(spark, small_dir).collect()}
+    zones = [[spark.read.parquet(f"{out}/{name}") for name in ("users", "transactions", "clickstream")],
+             [spark.table(f"dashboards.{name}") for name in ("users", "transactions", "clickstream")]]
+    for zone in zones:
+        assert {(r.report, r.position): (r.label, r.value) for r in reports.dashboard_lines(*zone).collect()} == served
+    assert [served["peak_hours", i + 1][1] for i in range(3)] == [r.event_count for r in reports.peak_hours(clicks).take(3)]
+
+
+def test_a_second_replay_recovers_nothing(spark, small_dir):
+    out = tempfile.mkdtemp()
+    valid, rejected = process_dataset(tables.clicks(spark, small_dir), CLICKS, out, RUN)
+    n = replay_rejected_clicks(spark, out, RUN).count()
+    assert n and replay_rejected_clicks(spark, out, RUN).count() == 0
+    assert spark.read.parquet(f"{out}/clickstream").count() == valid + n
+    assert read_csv_day(spark, day_folder(f"{out}/error/clickstream", RUN), CLICKS.schema).count() == rejected - n
+
+
+def test_serving_reads_are_of_similar_size(spark):
+    url = serving.derby_url(tempfile.mkdtemp())
+    ids = [f"T{i}" for i in range(100)] + ["Tx", "", None]
+    jdbc_sink.write_table(spark.createDataFrame([(i,) for i in ids], "transaction_id string"), url, "ids", serving.DERBY_PROPERTIES)
+    back = read_table(spark, url, "ids", serving.DERBY_PROPERTIES, predicates=by_last_digit("transaction_id"))
+    assert sorted(len(p) for p in back.rdd.glom().collect()) == [3] + [10] * 10
+
+
+def test_scores_that_do_not_settle_raise(spark):
+    edges = spark.createDataFrame([("a", "b", 3), ("b", "a", 1), ("b", "c", 1), ("c", "a", 2)], "from_page string, to_page string, transitions long")
+    with pytest.raises(RuntimeError):
+        sequences.page_rank(edges, max_iter=2)

@@ -51,6 +51,9 @@ def test_report_matches_sql(spark, medium_dir, odd_dir, which, name, sql):
 
 
 MORE_CASES = [
+    ("revenue_by_last_page", reports.REVENUE_BY_LAST_PAGE_SQL),
+    ("serving_reports", reports.DASHBOARD_LINES_SQL),
+    ("replay_rejected_clicks", jobs.REPLAY_REJECTED_CLICKS_SQL),
     ("sessionize_clicks", sequences.SESSIONIZE_CLICKS_SQL),
     ("page_transitions", sequences.PAGE_TRANSITIONS_SQL),
     ("sessions_by_channel", sequences.SESSIONS_BY_CHANNEL_SQL),
