@@ -3,14 +3,16 @@
 ``shop_users``, ``shop_transactions`` and ``clickstream`` hold the rows as the
 file readers give them plus their landing metadata (landed_on, source_file,
 line_no, arrival_ts). ``stream_records`` holds the keyed click stream and
-``landing_lines`` the raw text of landed files.
+``landing_lines`` the raw text of landed files, as ``user_file_lines`` does
+for users files with quoted fields.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLE_NAMES = ("shop_users", "shop_transactions", "clickstream", "stream_records", "landing_lines")
+TABLE_NAMES = ("shop_users", "shop_transactions", "clickstream", "stream_records", "landing_lines",
+               "user_file_lines")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -36,3 +38,7 @@ def stream_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def landing_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "landing_lines")
+
+
+def user_file_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "user_file_lines")
