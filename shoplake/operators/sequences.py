@@ -6,7 +6,7 @@ partitioned by user sorts all of them in one task. Here the window is
 partitioned by (user, time bucket) instead: each bucket is ordered on its
 own, and the only facts that cross a bucket boundary (the last click of the
 previous non-empty bucket, the latest session start so far) are carried
-through a small per-(user, bucket) summary, one row per active hour.
+through a small per-(user, bucket) summary, one row per active minute.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from shoplake.functions import sqltext as _q
 from shoplake.functions.text import label, normalize_page
 from shoplake.functions.timeparse import parse_instant
 
-BUCKET_SECONDS = 3600
+BUCKET_SECONDS = 60
 SESSION_GAP_SECONDS = 30 * 60
 
 
@@ -58,7 +58,7 @@ def distinct_parsed_clicks(clicks: DataFrame, bucket_seconds: int = BUCKET_SECON
 
     The rows are hash-partitioned by (user, bucket) before the distinct step;
     that one shuffle serves the distinct and the per-(user, bucket) windows
-    that follow, and spreads a hot user over its active hours.
+    that follow, and spreads a hot user over its active minutes.
     """
     rows = (clicks.where(CLICKS.keeps()).select(*CLICKS.columns)
             .withColumn("instant", parse_instant("ts")).where(F.col("instant").isNotNull())

@@ -7,19 +7,20 @@ map-side, so no group's values are ever gathered in one place.
 
 Heavy hitters use Misra-Gries summaries: every task keeps at most ``k``
 counters per day while it streams its rows, so a task's memory is bounded
-whatever the data. A user holding at least a ``1/(k+1)`` share of a day's
-clicks holds at least that share within some task's rows, so it survives in
-that task's summary; the union of the summaries is the candidate list. The
-candidates are then counted exactly in a second, ordinary aggregate, so the
-reported counts carry no sketch error.
+whatever the data. When a summary overflows, the same amount is cut from every
+counter. The counters of all tasks add up, and so do the cuts, which never
+exceed a ``1/(k+1)`` share of the day's clicks: counter plus cuts is at least a
+user's exact count and at most that share above it. One pass over the clicks
+gives the counters, the cuts and the day's total.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions import sqltext as _q
@@ -52,42 +53,49 @@ def approx_total_quantiles(transactions: DataFrame, accuracy: int = 10000) -> Da
         F.col("_q")[2].alias("p99"))
 
 
-HEAVY_SCHEMA = "event_date date, user_id string, count long"
+HEAVY_SCHEMA = "event_date date, user_id string, counter long, day_clicks long, day_cut long"
 
 
 def misra_gries(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
     """Stream (event_date, user_id) batches through one Misra-Gries summary
-    of at most ``k`` counters per day; yield the surviving counters."""
+    of at most ``k`` counters per day; yield the surviving counters and, per
+    day, a row without user that holds the clicks seen and the amount cut."""
     summaries: dict = {}
+    clicks: Counter = Counter()
+    cuts: Counter = Counter()
     for batch in batches:
-        counts = batch.groupby(["event_date", "user_id"], sort=False, dropna=False).size()
+        counts = batch.groupby(["event_date", "user_id"], sort=False).size()
         for (day, user), n in counts.items():
             counters = summaries.setdefault(day, {})
             counters[user] = counters.get(user, 0) + int(n)
+            clicks[day] += int(n)
         for day, counters in summaries.items():
             if len(counters) > k:
                 cut = sorted(counters.values(), reverse=True)[k]
+                cuts[day] += cut
                 summaries[day] = {u: c - cut for u, c in counters.items() if c > cut}
-    rows = [(day, user, c) for day, counters in summaries.items() for user, c in counters.items()]
-    yield pd.DataFrame(rows, columns=["event_date", "user_id", "count"])
+    rows = [(day, user, c, 0, 0) for day, counters in summaries.items() for user, c in counters.items()]
+    rows += [(day, None, 0, n, cuts[day]) for day, n in clicks.items()]
+    yield pd.DataFrame(rows, columns=["event_date", "user_id", "counter", "day_clicks", "day_cut"])
 
 
-def approx_heavy_users(clicks: DataFrame, share: float = 0.01, k: int = 200) -> DataFrame:
-    """Users with at least ``share`` of a day's valid clicks, found with
-    bounded-memory Misra-Gries candidates (``k`` must exceed ``1/share``) and
-    counted exactly; est_clicks is the exact count."""
+def approx_heavy_users(clicks: DataFrame, share: float = 0.01, k: int = 1000) -> DataFrame:
+    """Users with at least ``share`` of a day's valid clicks, in one pass with
+    bounded memory. est_clicks is the exact count or up to ``1/(k+1)`` of the
+    day's clicks more; users below ``share`` by no more than that may appear."""
     rows = parsed_clicks(clicks).select(utc_date("instant").alias("event_date"), "user_id")
-    candidates = (rows.mapInPandas(lambda it: misra_gries(it, k), HEAVY_SCHEMA)
-                  .select("event_date", "user_id").distinct())
-    days = rows.groupBy("event_date").agg(F.count(F.lit(1)).alias("_n"))
-    counted = (rows.join(candidates, ["event_date", "user_id"], "left_semi")
-               .groupBy("event_date", "user_id").agg(F.count(F.lit(1)).alias("est_clicks")))
-    return (counted.join(days, "event_date")
-            .where(F.col("est_clicks") >= F.lit(share) * F.col("_n"))
+    merged = (rows.mapInPandas(lambda it: misra_gries(it, k), HEAVY_SCHEMA).groupBy("event_date", "user_id")
+              .agg(*[F.sum(c).alias(c) for c in ("counter", "day_clicks", "day_cut")]))
+    # At most k rows per day and task reach this window.
+    day = Window.partitionBy("event_date")
+    totals = merged.select("event_date", "user_id", (F.col("counter") + F.sum("day_cut").over(day)).alias("est_clicks"),
+                           F.sum("day_clicks").over(day).alias("_n"))
+    return (totals.where(F.col("user_id").isNotNull() & (F.col("est_clicks") >= F.lit(share) * F.col("_n")))
             .select("event_date", "user_id", "est_clicks"))
 
 
-# Check SQL (DuckDB dialect): the heavy users this job reports, counted exactly.
+# Check SQL (DuckDB dialect): the heavy users counted exactly, as the job reports them
+# while no task meets more than k users a day.
 APPROX_HEAVY_USERS_SQL = f"""
 WITH r AS (
   SELECT CAST({_q.instant('ts')} AS DATE) AS event_date, user_id

@@ -6,6 +6,7 @@ import datetime as dt
 import itertools
 import math
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -43,7 +44,28 @@ def test_misra_gries_keeps_at_most_k_counters():
     import pandas as pd
     batch = pd.DataFrame({"event_date": ["d"] * 1000, "user_id": [f"u{i}" for i in range(1000)]})
     out = next(sketches.misra_gries(iter([batch, batch]), k=10))
-    assert len(out) <= 10
+    assert out["user_id"].notna().sum() <= 10
+    total = out[out["user_id"].isna()]
+    assert list(total["day_clicks"]) == [2000] and total["day_cut"].iloc[0] <= 2000 / 11
+
+
+def test_heavy_users_within_bounds_when_summaries_overflow(spark):
+    rows = skewed_clicks()
+    # All clicks of a user in one task: the cuts of the others come on top.
+    df = spark.createDataFrame(rows, CLICKS_SCHEMA).repartition(3, "user_id")
+    heavy = sketches.approx_heavy_users(df, k=200).collect()
+    got = {(r.event_date.isoformat(), r.user_id): r.est_clicks for r in heavy}
+    per_day = Counter(r[4][:10] for r in rows)
+    per_user = Counter((r[4][:10], r[1]) for r in rows)
+    assert {k for k, n in per_user.items() if n >= 0.01 * per_day[k[0]]} <= set(got)
+    assert all(per_user[k] <= est <= per_user[k] + per_day[k[0]] / 201 for k, est in got.items())
+    assert any(est > per_user[k] for k, est in got.items())
+
+
+def test_heavy_users_read_the_clicks_once(spark, small_dir):
+    clicks = spark.read.parquet(f"{small_dir}/clickstream.parquet")
+    plan = sketches.approx_heavy_users(clicks)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("FileScan") == 1
 
 
 def test_quantiles_within_rank_bounds(spark):
