@@ -3,7 +3,7 @@
 Per host, paths form a tree of segments. Where a node has many children its
 segments are variable and become a wildcard. Sibling branches whose labelled
 URLs don't differ significantly are merged, and a branch is blocked if its
-smoothed share of allowed URLs is low.
+share of allowed URLs, smoothed towards that of the branches above, is low.
 """
 
 from __future__ import annotations
@@ -37,8 +37,8 @@ def rule_column(rules: Sequence[tuple[str, str]]) -> Column:
 
 
 def with_templates(urls: DataFrame) -> DataFrame:
-    """Add ``parent`` and ``template``: the path with variable segments as ``*``, and without its last segment."""
-    out = urls.withColumn("segments", F.slice(F.split("path", "/"), 2, DEPTH)).withColumn("template", F.lit("")).withColumn("parent", F.lit(""))
+    """Add ``template``: the path with variable segments as ``*``."""
+    out = urls.withColumn("segments", F.slice(F.split("path", "/"), 2, DEPTH)).withColumn("template", F.lit(""))
     for level in range(DEPTH):
         segment = F.get("segments", F.lit(level))
         out = out.withColumn("segment", segment)
@@ -47,27 +47,48 @@ def with_templates(urls: DataFrame) -> DataFrame:
         fixed = (children.groupBy("host", "template").agg(F.count("*").alias("children"), F.sum("n").alias("n"))
                  .where((F.col("children") <= MAX_CHILDREN) & (F.col("n") >= 2 * F.col("children")))
                  .select("host", "template", F.lit(True).alias("fixed")))
-        out = (out.join(fixed, ["host", "template"], "left").withColumn("parent", F.when(segment.isNull(), F.col("parent")).otherwise(F.col("template")))
+        out = (out.join(fixed, ["host", "template"], "left")
                .withColumn("template", F.when(segment.isNull(), F.col("template"))
                            .otherwise(F.concat("template", F.lit("/"), F.when(F.col("fixed"), segment).otherwise("*")))).drop("fixed"))
     return out.drop("segments", "segment")
 
 
 def template_verdicts(urls: DataFrame, prior_weight: float = 10.0, least_purity: float = 0.5, z: float = 2.58) -> DataFrame:
-    """A verdict for every (host, template) of ``urls`` with host, parent, template and ``allowed`` (1, 0 or null)."""
-    counts = urls.groupBy("host", "parent", "template").agg(F.count("allowed").alias("n"), F.coalesce(F.sum("allowed"), F.lit(0)).alias("good"))
-    overall = counts.agg(F.sum("good").alias("good"), F.sum("n").alias("n")).first()
-    prior = (overall.good + 1) / (overall.n + 1) if overall.n else 1.0
-    pool = counts.groupBy("host", "parent").agg(F.sum("n").alias("all_n"), F.sum("good").alias("all_good"))
-    share = F.col("all_good") / F.greatest(F.col("all_n"), F.lit(1))
+    """What labelled URLs (``allowed`` 1 or 0, else null) say of every host and template of ``urls``, as ``learnt``.
+
+    A template's share of allowed URLs is smoothed towards its parent's, that
+    towards the next one's and so on up to the host's and the overall share.
+    Every label counts once, at the nearest level that it belongs to.
+    """
+    leaves = urls.groupBy("host", "template").agg(F.count("allowed").alias("n"), F.coalesce(F.sum("allowed"), F.lit(0)).alias("good"))
+    overall = leaves.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.coalesce(F.sum("good"), F.lit(0)).alias("good")).first()
+    # Every node of a template's branch, from the host (depth 0) down.
+    parts, siblings = F.split("template", "/"), ["host", "depth", "parent"]
+    branch = (leaves.withColumn("depth", F.explode(F.sequence(F.lit(0), F.size(parts) - 1)))
+              .withColumn("parent", F.array_join(F.slice(parts, F.lit(1), F.col("depth")), "/"))
+              .withColumn("node", F.array_join(F.slice(parts, F.lit(1), F.col("depth") + 1), "/")))
+    nodes = branch.groupBy(*siblings, "node").agg(F.sum("n").alias("n"), F.sum("good").alias("good")).where("n > 0")
+    pool = nodes.groupBy(*siblings).agg(F.sum("n").alias("all_n"), F.sum("good").alias("all_good"))
+    share = F.col("all_good") / F.col("all_n")
     apart = F.abs(F.col("good") - F.col("n") * share) > z * F.sqrt(F.col("n") * share * (1 - share) + 1e-9)
-    split = counts.join(pool, ["host", "parent"]).withColumn("apart", (F.col("n") > 0) & apart)
-    # What isn't significantly different from its siblings shares their counts.
-    merged = split.where(~F.col("apart")).groupBy("host", "parent").agg(F.sum("n").alias("merged_n"), F.sum("good").alias("merged_good"))
-    purity = ((F.when(F.col("apart"), F.col("good")).otherwise(F.col("merged_good")) + prior_weight * prior)
-              / (F.when(F.col("apart"), F.col("n")).otherwise(F.col("merged_n")) + prior_weight))
-    return (split.join(merged, ["host", "parent"], "left")
-            .select("host", "parent", "template", F.when(purity < least_purity, "block").otherwise("allow").alias("learnt")))
+    split = nodes.join(pool, siblings).withColumn("apart", apart)
+    # What isn't significantly different from its siblings shares their counts, and so do siblings without labels.
+    merged = split.where(~F.col("apart")).groupBy(*siblings).agg(F.sum("n").alias("merged_n"), F.sum("good").alias("merged_good"))
+    own = split.where("apart").select(*siblings, "node", F.col("n").alias("own_n"), F.col("good").alias("own_good"))
+    counts = F.struct("depth", F.coalesce("own_n", "merged_n", F.lit(0)).cast("double").alias("n"),
+                      F.coalesce("own_good", "merged_good", F.lit(0)).cast("double").alias("good"))
+    levels = (branch.drop("n", "good").join(merged, siblings, "left").join(own, [*siblings, "node"], "left")
+              .groupBy("host", "template").agg(F.array_sort(F.collect_list(counts)).alias("levels")))
+
+    def smoothed(good: Column, n: Column, prior: Column) -> Column:
+        return (good + prior_weight * prior) / (n + prior_weight)
+
+    # The prior of a level comes from the labels above it that aren't its own.
+    start = F.struct(F.lit(float(overall.n)).alias("n"), F.lit(float(overall.good)).alias("good"), F.lit(1.0).alias("prior"))
+    purity = F.aggregate("levels", start, lambda up, own: F.struct(
+        own["n"].alias("n"), own["good"].alias("good"), smoothed(up["good"] - own["good"], up["n"] - own["n"], up["prior"]).alias("prior")),
+        lambda last: smoothed(last["good"], last["n"], last["prior"]))
+    return levels.select("host", "template", F.when(purity < least_purity, "block").otherwise("allow").alias("learnt"))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
@@ -84,5 +105,5 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
     rows = with_host_and_path(pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"))).drop("url")
     rows = rows.withColumn("fit", rule_column(rules)).withColumn("allowed", (F.col("fit.verdict") == "allow").cast("int"))
     urls = stored(with_templates(rows), "url_templates")
-    return (urls.join(template_verdicts(urls), ["host", "parent", "template"], "left")
+    return (urls.join(template_verdicts(urls), ["host", "template"], "left")
             .select("page_id", "host", "path", F.col("fit.rule").alias("rule"), F.coalesce("fit.verdict", "learnt").alias("verdict"), "template"))

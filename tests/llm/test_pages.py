@@ -59,3 +59,17 @@ def test_templates_take_the_verdict_of_their_labelled_urls(spark):
     rows = [(i, f"http://a.net/{('shop', 'news')[i % 2]}/{i:04d}", None) for i in range(1000, 3000)]
     found = judge_urls(pages(spark, [(i, u.replace("/0", "/"), h) for i, u, h in rows]), rules).where("rule IS NULL")
     assert {(r.template, r.verdict) for r in found.select("template", "verdict").distinct().collect()} == {("/shop/*", "block"), ("/news/*", "allow")}
+
+
+def test_unlabelled_branches_take_the_verdict_of_the_branches_above(spark):
+    rules = [("block", "bad.net/a/b/"), ("allow", "good.net/a/"), ("allow", "mixed.net/x/"), ("block", "mixed.net/y/old/")]
+    paths = ("bad.net/a/b", "bad.net/a/c", "bad.net/d", "good.net/a", "good.net/b", "mixed.net/x", "mixed.net/y/old", "mixed.net/y/new", "none.net/a")
+    rows = [(i, f"http://{path}/{i}", None) for i, path in enumerate(p for p in paths for _ in range(40))]
+    found = judge_urls(pages(spark, rows), rules).where("rule IS NULL").select("host", "template", "verdict").distinct().collect()
+    assert {(r.host + r.template, r.verdict) for r in found} == {
+        ("bad.net/a/c/*", "block"), ("bad.net/d/*", "block"), ("good.net/b/*", "allow"), ("mixed.net/y/new/*", "block"), ("none.net/a/*", "allow")}
+
+
+def test_a_label_counts_once_however_deep_its_branch(spark):
+    rows = [(i, f"http://a.net/b/c/d/{i}", None) for i in range(100, 140)]
+    assert judge_urls(pages(spark, rows), [("block", "a.net/b/c/d/100")]).where("rule IS NULL AND verdict = 'block'").count() == 0
