@@ -8,6 +8,8 @@ be random, at a false-discovery rate controlled per class of length, go.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +24,9 @@ FORMS = (
 #: Runs of encoded characters with both letters and digits.
 TOKEN = r"(?=[A-Za-z+/_-]{0,64}[0-9])(?=[0-9+/_-]{0,64}[A-Za-z])[A-Za-z0-9+/_-]{20,}={0,2}"
 SPAN = "array<struct<kind:string,start:int,end:int>>"
-P_BINS = 200
+#: P-values are counted in bins of equal ratio, so many to a power of ten, down to the least one that is told apart.
+BINS_PER_TEN = 100
+LEAST_P = 1e-30
 
 
 def places(text: Column, pattern: str) -> Column:
@@ -54,9 +58,13 @@ def listed(found: Column) -> Column:
 
 
 def two_sided(z: Column) -> Column:
-    """P-value of a standard normal value, by the logistic approximation."""
-    a = F.abs(z)
-    return F.least(F.lit(1.0), 2 / (1 + F.exp(1.5976 * a + 0.07056 * a * a * a)))
+    """P-value of a standard normal value, within a millionth of itself however small (Chebyshev fit of erfc)."""
+    x = F.abs(z) / math.sqrt(2)
+    t = 1 / (1 + x / 2)
+    fit = F.lit(0.17087277)
+    for c in (-0.82215223, 1.48851587, -1.13520398, 0.27886807, -0.18628806, 0.09678418, 0.37409196, 1.00002368, -1.26551223):
+        fit = fit * t + c
+    return F.least(F.lit(1.0), t * F.exp(fit - x * x))
 
 
 def randomness(token: Column) -> Column:
@@ -73,16 +81,25 @@ def randomness(token: Column) -> Column:
     codes = F.transform(F.split(read, ""), lambda c: F.position(c, alphabet).cast("double"))
     # How often a character occurs is what the text loses without it: linear in the length of long tokens.
     squares = F.aggregate(F.split(alphabet, ""), F.lit(0.0), lambda s, c: s + F.pow(n - F.length(F.replace(read, c, F.lit(""))), F.lit(2.0)))
-    # Wilson-Hilferty: the cube root of chi-squared over its degrees is close to normal.
-    df = size - 1
-    chi = F.greatest(F.lit(0.0), size / n * squares - n)
-    uniform = (F.pow(chi / df, F.lit(1 / 3)) - (1 - 2 / (9 * df))) / F.sqrt(2 / (9 * df))
+    # Pairs of equal characters follow a shifted gamma distribution with their mean, variance and third moment;
+    # its cube root is close to normal (Wilson-Hilferty), also where most characters don't occur.
+    chance, pairs = 1 / size, (squares - n) / 2
+    mean = n * (n - 1) / 2 * chance
+    variance = mean * (1 - chance)
+    third = variance * (1 - 2 * chance) + n * (n - 1) * (n - 2) * chance * chance * (1 - chance)
+    shape = 4 * F.pow(variance, F.lit(3.0)) / (third * third)
+    off = pairs - mean - F.signum(pairs - mean) / 2
+    gamma = F.greatest(F.lit(0.0), 1 + off / F.sqrt(variance * shape))
+    uniform = (F.cbrt(gamma) - (1 - 1 / (9 * shape))) * F.sqrt(9 * shape)
     middle = (size + 1) / 2
     following = F.arrays_zip(F.slice(codes, F.lit(1), F.size(codes) - 1).alias("a"), F.slice(codes, F.lit(2), F.size(codes) - 1).alias("b"))
     changes = F.size(F.filter(following, lambda p: (p["a"] > middle) != (p["b"] > middle)))
     runs = (changes - (n - 1) / 2) / F.sqrt((n - 1) / 4)
-    variance = (size * size - 1) / 12
-    serial = F.aggregate(following, F.lit(0.0), lambda s, p: s + (p["a"] - middle) * (p["b"] - middle)) / (variance * F.sqrt(n - 1))
+    # Divided by the token's own spread, neighbours' products have no heavier tail than a normal value.
+    spread = F.aggregate(codes, F.lit(0.0), lambda s, c: s + (c - middle) * (c - middle))
+    first, last = F.element_at(codes, 1) - middle, F.element_at(codes, -1) - middle
+    serial = (F.aggregate(following, F.lit(0.0), lambda s, p: s + (p["a"] - middle) * (p["b"] - middle))
+              * F.sqrt(n - 1) / F.sqrt((spread - first * first) * (spread - last * last)))
     return F.least(F.lit(1.0), 3 * F.least(two_sided(uniform), two_sided(runs), two_sided(serial)))
 
 
@@ -107,17 +124,17 @@ def find_secrets(docs: DataFrame, rate: float = 0.05) -> DataFrame:
     rest = F.filter("tokens", lambda t: ~F.exists(F.col("base"), lambda b: (b["start"] < t["at"]["end"]) & (t["at"]["start"] < b["end"])))
     tested = F.transform(rest, lambda t: F.struct(
         t["at"]["start"].alias("start"), t["at"]["end"].alias("end"), F.floor(F.log2(F.length(t["token"]).cast("double"))).cast("int").alias("size"),
-        F.floor(randomness(t["token"]) * P_BINS).cast("int").alias("bin")))
+        F.ceil(F.log10(F.greatest(randomness(t["token"]), F.lit(LEAST_P))) * BINS_PER_TEN).cast("int").alias("bin")))
     found = stored(found.withColumn("base", base).withColumn("tested", tested).drop("tokens", "base"), "secrets")
 
     # Benjamini-Hochberg on binned p-values: the last bin with p <= rate * tokens up to it / all tokens.
     bins = found.select(F.explode("tested").alias("t")).groupBy("t.size", "t.bin").agg(F.count("*").alias("n"))
     by_size = Window.partitionBy("size")
     limits = (bins.withColumn("all", F.sum("n").over(by_size)).withColumn("below", F.sum("n").over(by_size.orderBy("bin")))
-              .where((F.col("bin") + 1) / P_BINS <= rate * F.col("below") / F.col("all"))
+              .where(F.pow(F.lit(10.0), F.col("bin") / BINS_PER_TEN) <= rate * F.col("below") / F.col("all"))
               .groupBy("size").agg(F.max("bin").alias("bin")))
-    limit = F.create_map(*(F.lit(int(x)) for r in limits.collect() for x in (r["size"], r["bin"])), F.lit(-1), F.lit(-1))
-    random = F.transform(F.filter("tested", lambda t: t["bin"] > F.coalesce(F.element_at(limit, t["size"]), F.lit(-1))),
+    limit = F.create_map(*(F.lit(int(x)) for r in limits.collect() for x in (r["size"], r["bin"])), F.lit(-1), F.lit(0))
+    random = F.transform(F.filter("tested", lambda t: F.coalesce(t["bin"] > F.element_at(limit, t["size"]), F.lit(True))),
                          lambda t: F.struct(F.lit("random").alias("kind"), t["start"].alias("start"), t["end"].alias("end")))
     return found.select("doc_id", *(F.size(f[0]).cast("long").alias(f"n_{f[0]}") for f in FORMS),
                         F.sha2(listed(base), 256).alias("base_sha256"),

@@ -95,6 +95,16 @@ def test_random_tokens_are_found_and_regular_ones_not(spark):
     assert sum(found[1000 + i] for i in range(200)) < 20
 
 
+def test_few_regular_tokens_among_many_random_ones_are_dropped(spark):
+    rng = random.Random(4)  # tokens are made up for the test
+    alphabet = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    rows = [(i, "x " + "".join(rng.choice(alphabet) for _ in range(40)) + " y") for i in range(2000)]
+    rows += [(5000 + i, f"x {'item' * 9}{i:04d} y") for i in range(20)]
+    found = {r.doc_id: "random" in r.spans for r in secrets.find_secrets(frame(spark, rows)).collect()}
+    assert sum(found[i] for i in range(2000)) >= 1995
+    assert not any(found[5000 + i] for i in range(20))
+
+
 def test_leaks_are_found_in_any_order(spark):
     rng = random.Random(5)
     item = [f"w{i}" for i in range(40)]
