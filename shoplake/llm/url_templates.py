@@ -1,7 +1,7 @@
 """URL filtering by rules and, where no rule fits, by templates learnt from labelled URLs.
 
-Per host, paths form a tree of segments. Where a node has many children its
-segments are variable and become a wildcard. Sibling branches whose labelled
+Per host, paths form a tree of segments. Segments that a single URL has are
+variable and become a wildcard. Sibling branches whose labelled
 URLs don't differ significantly are merged, and a branch is blocked if its
 share of allowed URLs, smoothed towards that of the branches above, is low.
 """
@@ -9,14 +9,15 @@ share of allowed URLs, smoothed towards that of the branches above, is low.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.llm.tables import stored
 
-MAX_CHILDREN = 50
-DEPTH = 4
+#: URLs that make a segment a fixed part of its site; one with fewer is an id, a title or a date.
+LEAST_URLS = 2
 
 
 def with_host_and_path(urls: DataFrame) -> DataFrame:
@@ -37,20 +38,32 @@ def rule_column(rules: Sequence[tuple[str, str]]) -> Column:
 
 
 def with_templates(urls: DataFrame) -> DataFrame:
-    """Add ``template``: the path with variable segments as ``*``."""
-    out = urls.withColumn("segments", F.slice(F.split("path", "/"), 2, DEPTH)).withColumn("template", F.lit(""))
-    for level in range(DEPTH):
-        segment = F.get("segments", F.lit(level))
-        out = out.withColumn("segment", segment)
-        children = out.where(segment.isNotNull()).groupBy("host", "template", "segment").agg(F.count("*").alias("n"))
-        # Few children with several URLs each: a fixed part of the site. Else the segment is an id, a title or a date.
-        fixed = (children.groupBy("host", "template").agg(F.count("*").alias("children"), F.sum("n").alias("n"))
-                 .where((F.col("children") <= MAX_CHILDREN) & (F.col("n") >= 2 * F.col("children")))
-                 .select("host", "template", F.lit(True).alias("fixed")))
-        out = (out.join(fixed, ["host", "template"], "left")
-               .withColumn("template", F.when(segment.isNull(), F.col("template"))
-                           .otherwise(F.concat("template", F.lit("/"), F.when(F.col("fixed"), segment).otherwise("*")))).drop("fixed"))
-    return out.drop("segments", "segment")
+    """Add ``template``: the path with variable segments as ``*``.
+
+    The tree is built level by level, each from the URLs that still have
+    segments to place. A URL that is alone in its branch has only variable
+    segments left, so a long path by itself adds no levels.
+    """
+    ahead = stored(urls.withColumn("segments", F.slice(F.split("path", "/"), F.lit(2), F.size(F.split("path", "/")))).withColumn("template", F.lit("")), "url_levels")
+    level, placed = 0, []
+    while True:
+        more = F.size("segments") > level
+        placed.append(ahead.where(~more))
+        ahead = ahead.where(more)
+        if ahead.isEmpty():
+            break
+        ahead = ahead.withColumn("segment", F.get("segments", F.lit(level)))
+        children = ahead.groupBy("host", "template", "segment").agg(F.count("*").alias("n"))
+        fixed = F.col("n") >= LEAST_URLS
+        variable = children.where(~fixed).groupBy("host", "template").agg(F.sum("n").alias("n"), F.min("segment").alias("segment")).where("n = 1")
+        known = children.where(fixed).unionByName(variable).select("host", "template", "segment", fixed.alias("fixed"))
+        rest = F.array_join(F.array_repeat(F.lit("/*"), F.size("segments") - level), "")
+        step = F.when(F.col("fixed"), F.concat(F.lit("/"), "segment")).when(~F.col("fixed"), rest).otherwise("/*")
+        ahead = stored(ahead.join(known, ["host", "template", "segment"], "left").withColumn("template", F.concat("template", step))
+                       .withColumn("segments", F.when(~F.col("fixed"), F.array().cast("array<string>")).otherwise(F.col("segments")))
+                       .select(*urls.columns, "segments", "template"), "url_levels")
+        level += 1
+    return reduce(DataFrame.unionByName, placed).drop("segments")
 
 
 def template_verdicts(urls: DataFrame, prior_weight: float = 10.0, least_purity: float = 0.5, z: float = 2.58) -> DataFrame:

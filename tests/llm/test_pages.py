@@ -73,3 +73,13 @@ def test_unlabelled_branches_take_the_verdict_of_the_branches_above(spark):
 def test_a_label_counts_once_however_deep_its_branch(spark):
     rows = [(i, f"http://a.net/b/c/d/{i}", None) for i in range(100, 140)]
     assert judge_urls(pages(spark, rows), [("block", "a.net/b/c/d/100")]).where("rule IS NULL AND verdict = 'block'").count() == 0
+
+
+def test_sections_are_told_apart_at_any_depth_and_number(spark):
+    paths = [f"wide.net/s{k:02d}" for k in range(60)] + ["deep.net/a/b/c/d/e/good", "deep.net/a/b/c/d/e/bad"]
+    rows = [(i, f"http://{path}/{i}", None) for i, path in enumerate(p for p in paths for _ in range(40))] + [(9999, "http://deep.net/" + "x/" * 300, None)]
+    # Half of every section is labelled: ids in it that end on an even digit.
+    rules = [("block" if path.endswith(("/s07", "/bad")) else "allow", f"{path}/{i}") for path in ("wide.net/s07", "wide.net/s08", *paths[-2:])
+             for i in range(40 * paths.index(path), 40 * paths.index(path) + 40, 2)]
+    found = judge_urls(pages(spark, rows), rules).where("rule IS NULL AND page_id < 9999").select("host", "template", "verdict").distinct().collect()
+    assert {(r.host + r.template, r.verdict) for r in found} == {(f"{path}/*", "block" if path.endswith(("/s07", "/bad")) else "allow") for path in paths}
