@@ -112,6 +112,10 @@ def find_secrets(docs: DataFrame, rate: float = 0.05) -> DataFrame:
     dropped as not random, about ``rate`` at most are truly random, in every
     class of length (powers of two).
 
+    Only tokens with both a letter and a digit are tested. Random ones without
+    a digit are missed: about 3% of base 64 secrets of 20 characters, 0.1% of
+    those of 40, and every key from an alphabet of letters alone.
+
     Null and empty texts have no secrets. Rows with a null or repeated doc_id
     are searched each on its own; other columns are ignored.
     """
