@@ -7,17 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import (line_frequency, line_windows, near_duplicates, packing, quality_trees, repeated_strings, secrets,
-                          string_tiling, url_templates, warc)
+from shoplake.llm import (line_frequency, line_windows, near_duplicates, ordered_packing, packing, quality_trees,
+                          repeated_strings, secrets, string_tiling, url_templates, warc)
 from shoplake.llm.tables import table
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 URL_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/"))
 
 
-def tokenizer_file() -> str:
-    """The tokenizer's file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_file(name: str = TOKENIZER) -> str:
+    """A tokenizer's file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,3 +70,8 @@ def repeated_strings_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without byte strings of 200 bytes that occur twice."""
     kept = repeated_strings.remove_repeats(table(spark, folder, "documents"))
     return kept.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def ordered_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens in order, cut into sequences of 2048 where it costs least."""
+    return ordered_packing.pack_in_order(table(spark, folder, "documents"), tokenizer_file(BYTE_TOKENIZER))
