@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.llm import (line_frequency, line_windows, near_duplicates, ordered_packing, packing, quality_trees,
-                          repeated_strings, secrets, string_tiling, url_templates, warc)
+                          repeated_strings, secrets, string_tiling, url_templates, vector_codes, warc)
 from shoplake.llm.tables import table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -75,3 +76,11 @@ def repeated_strings_removed(spark: SparkSession, folder: str) -> DataFrame:
 def ordered_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's tokens in order, cut into sequences of 2048 where it costs least."""
     return ordered_packing.pack_in_order(table(spark, folder, "documents"), tokenizer_file(BYTE_TOKENIZER))
+
+
+def compressed_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as 16 codes of a byte, with its error and the codebooks' digest."""
+    coded, codebooks = vector_codes.compress(table(spark, folder, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    code = F.array_join(F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "")
+    return coded.select("vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
