@@ -39,7 +39,8 @@ class SentenceEnds:
 
     def after(self, ids: np.ndarray) -> np.ndarray:
         """Places between two ids, counted from 1, where the sentence before has ended."""
-        return 1 + np.flatnonzero(self.breaks[ids[:-1]] & ~self.breaks[ids[1:]] | self.stops[ids[:-1]] & self.spaces[ids[1:]])
+        breaks = self.breaks[ids]
+        return 1 + np.flatnonzero((breaks[:-1] | self.stops[ids[:-1]] & self.spaces[ids[1:]]) & ~breaks[1:])
 
 
 def possible_cuts(total: int, documents: np.ndarray, sentences: np.ndarray, capacity: int,
@@ -68,29 +69,37 @@ def best_cuts(places: np.ndarray, price: np.ndarray, capacity: int) -> list[int]
     power of two, and the price of the cut at its end. No two successive
     places may lie further apart than ``capacity``.
     """
-    powers = [1 << k for k in range(capacity.bit_length()) if 1 << k <= capacity]
+    number = np.full(places[-1] + 1, -1)
+    number[places] = np.arange(len(places))
+    exact: dict[int, list[int]] = {}  # by place, those that lie a power of two before it
+    for power in (1 << k for k in range(capacity.bit_length())):
+        later = np.flatnonzero(places >= power)
+        other = number[places[later] - power]
+        for i, j in zip(later[other >= 0].tolist(), other[other >= 0].tolist()):
+            exact.setdefault(i, []).append(j)
     where, cost = places.tolist(), price.tolist()
-    total, before = {where[0]: 0}, {}
-    queue = deque([(where[0], where[0])])  # (cost so far + place, place): both rise
-    for place, own in zip(where[1:], cost[1:]):
+    total, before = [0] * len(where), [0] * len(where)
+    queue = deque([(where[0], where[0], 0)])  # (cost so far + place, place, its number): all rise
+    for i in range(1, len(where)):
+        place = where[i]
         while queue[0][1] < place - capacity:
             queue.popleft()
-        least, source = queue[0]
+        least, _, source = queue[0]
         least += capacity - place
-        for power in powers:
-            other = total.get(place - power)
-            if other is not None and other <= least:
-                least, source = other, place - power
-        total[place] = least = least + own
-        before[place] = source
+        if i in exact:
+            for j in exact[i]:
+                if total[j] <= least:
+                    least, source = total[j], j
+        total[i] = least = least + cost[i]
+        before[i] = source
         least += place
         while queue and queue[-1][0] >= least:
             queue.pop()
-        queue.append((least, place))
-    cuts = [where[-1]]
-    while cuts[-1] != where[0]:
+        queue.append((least, place, i))
+    cuts = [len(where) - 1]
+    while cuts[-1]:
         cuts.append(before[cuts[-1]])
-    return cuts[::-1]
+    return [where[i] for i in reversed(cuts)]
 
 
 def pack_in_order(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 1,
