@@ -19,7 +19,6 @@ import hashlib
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -64,9 +63,9 @@ class PieceTokens:
         self.bytes = [bytes([int(p[3:5], 16)]) if self.model.is_byte(i) else p.replace("▁", " ").encode()
                       for i, p in enumerate(spelled)]
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, which begins with a space that the model adds itself."""
-        return self.model.encode([text[1:] for text in texts], num_threads=1)
+        return [np.array(ids, np.int64) for ids in self.model.encode([text[1:] for text in texts], num_threads=1)]
 
 
 @dataclass
@@ -144,7 +143,7 @@ class Aligner:
     def __init__(self, n_a: int, n_b: int):
         self.n_b = n_b
         #: How each id is written, followed by another of its kind or as the last of its group.
-        self.written = pa.array([f"{i}{mark}" for end in "|;" for i in range(max(n_a, n_b)) for mark in (",", end)])
+        self.written = pa.array([f"{i}{mark}" for end in "|;" for i in range(max(n_a, n_b)) for mark in (",", end)], pa.large_string())
         self.turn = 2 * max(n_a, n_b)
 
     def columns(self, a: Tokens, b: Tokens, edges: np.ndarray, text: bool) -> tuple[dict, np.ndarray, np.ndarray]:
@@ -160,7 +159,7 @@ class Aligner:
         order = np.empty(len(a.ids) + len(b.ids), np.int64)
         order[np.arange(len(a.ids)) + np.searchsorted(group_b, group_a)] = 2 * a.ids + last_a
         order[np.arange(len(b.ids)) + np.searchsorted(group_a, group_b, side="right")] = self.turn + 2 * b.ids + last_b
-        taken = self.written.cast(pa.large_string()).take(pa.array(order))
+        taken = self.written.take(pa.array(order))
         places = np.frombuffer(taken.buffers()[1], np.int64)
         data = memoryview(taken.buffers()[2] or b"")
         until_a, until_b = np.searchsorted(a.ends, edges, side="right"), np.searchsorted(b.ends, edges, side="right")
@@ -238,6 +237,11 @@ def long_ranges(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(cut, RANGES)
 
 
+def given_back(spelled: pa.Array, ids: list[np.ndarray]) -> bytes:
+    """The bytes that tokens stand for, on end."""
+    return (spelled.take(pa.array(np.concatenate(ids))).buffers()[2] or pa.py_buffer(b"")).to_pybytes()
+
+
 def fragments(ranges: DataFrame, byte_file: str, piece_file: str, text: bool, at_once: int) -> DataFrame:
     """Tokenize ranges with both tokenizers and align what lies within each.
 
@@ -247,6 +251,7 @@ def fragments(ranges: DataFrame, byte_file: str, piece_file: str, text: bool, at
     def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, second = byte_tokens(byte_file), PieceTokens(piece_file)
         sizes_a, sizes_b = (np.array([len(t) for t in v.bytes]) for v in (first, second))
+        spelled_a, spelled_b = (pa.array(v.bytes, pa.large_binary()) for v in (first, second))
         aligner = Aligner(first.size, second.size)
         part = first_part(int(at_once == 1))
         for batch in slices(batches, "text", at_once):
@@ -255,15 +260,14 @@ def fragments(ranges: DataFrame, byte_file: str, piece_file: str, text: bool, at
             given = np.array([len(t.encode()) for t in texts])
             ids_a = [first.encode(t, special=False) for t in texts]
             ids_b = second.encode(texts)
-            sound = []
-            for i, t in enumerate(texts):
-                raw = t.encode()
-                sound.append(len(raw) > 1 and b"".join(map(first.bytes.__getitem__, ids_a[i].tolist())) == raw
-                             and b"".join(map(second.bytes.__getitem__, ids_b[i])) == raw)
-                if not sound[-1]:
-                    ids_a[i], ids_b[i], given[i] = ids_a[i][:0], [], 0
+            sound = given > 1  # more than the space before the text
+            if not all(given_back(*v) == b"".join(t.encode() for t in texts) for v in ((spelled_a, ids_a), (spelled_b, ids_b))):
+                for i, t in enumerate(texts):
+                    sound[i] &= given_back(spelled_a, ids_a[i:i + 1]) == given_back(spelled_b, ids_b[i:i + 1]) == t.encode()
+            for i in np.flatnonzero(~sound).tolist():
+                ids_a[i], ids_b[i], given[i] = ids_a[i][:0], ids_b[i][:0], 0
             a = np.concatenate(ids_a).astype(np.int64)
-            b = np.fromiter(chain.from_iterable(ids_b), np.int64)
+            b = np.concatenate(ids_b)
             a, b = Tokens(a, np.cumsum(sizes_a[a])), Tokens(b, np.cumsum(sizes_b[b]))
             offsets = np.concatenate([[0], np.cumsum(given)])
             heads, tails, closed = ([None] * len(texts) for _ in range(3))
@@ -288,7 +292,7 @@ def fragments(ranges: DataFrame, byte_file: str, piece_file: str, text: bool, at
             columns, pairs, times = aligner.columns(Tokens(a.ids[keep_a], a.ends[keep_a]), Tokens(b.ids[keep_b], b.ends[keep_b]),
                                                     offsets, text)
             yield fragment_batch(columns | {"doc_id": batch.column("doc_id"), "row": batch.column("row"), "k": batch.column("k"),
-                                            "sound": sound, "head": heads, "tail": tails, "closed": closed}, pairs, times, part)
+                                            "sound": pa.array(sound), "head": heads, "tail": tails, "closed": closed}, pairs, times, part)
 
     return ranges.mapInArrow(align, FRAGMENTS)
 
@@ -423,7 +427,7 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str, text: bool =
         "doc_id", F.lit(None).cast("long").alias("row"), F.lit(0).cast("long").alias("k"),
         F.concat(F.lit(" "), F.coalesce("text", F.lit(""))).alias("text"),
         *(F.lit(0).cast("long").alias(c) for c in ("at", "lead", "own")))
-    whole = stored(fragments(short, byte_file, piece_file, text, 2 << 20), "aligned_texts")
+    whole = stored(fragments(short, byte_file, piece_file, text, 1 << 20), "aligned_texts")
     # Every task takes ranges of any text; each is a part, so that a text can be left out.
     ranges = stored(long_ranges(docs.where(F.length("text") > size), size), "text_ranges")
     found = stored(fragments(ranges.repartition("row", "k"), byte_file, piece_file, True, 1), "aligned_ranges")
