@@ -16,6 +16,7 @@ from pyspark.sql.types import StringType
 
 from shoplake.datasets import CLICKS, TRANSACTIONS, USERS
 from shoplake.functions import sqltext as _q
+from shoplake.operators import active_users
 from shoplake.operators import clicks as click_ops
 from shoplake.operators import models, profiles, quality, records, reports, sequences, sketches, stamps
 from shoplake.plans import curated, serving
@@ -559,6 +560,14 @@ UNION ALL SELECT 'clickstream', count(*) FROM clickstream WHERE {_q.CLICKS_RULE}
 """
 
 
+def rolling_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly and monthly active users for every day, from stored daily summaries."""
+    use_utc(spark)
+    store = f"{work_dir(spark, 'active_users')}/daily"
+    active_users.add_clicks(tables.clicks(spark, folder), store)
+    return active_users.rolling_active_users(active_users.stored_summaries(spark, store))
+
+
 def sessions_by_channel(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions, session length, clicks per session and purchase rate per signup channel."""
     users, _, clicks = _tables(spark, folder)
