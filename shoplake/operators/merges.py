@@ -1,66 +1,52 @@
-"""Merging landed rows into keyed serving tables, one landing day at a time.
+"""What keyed serving tables need to keep of the rows that land.
 
-A merge is a pure DataFrame function ``(current state, one day's rows) ->
-new state``; :mod:`shoplake.plans.merge_days` runs it day by day over stored
-versions. Every merge is idempotent: replaying rows already merged changes
-nothing, because the state keeps the latest row by its landing position and
-the set of distinct versions seen.
+Both reductions give the same whatever the grouping, order and repetition of
+rows, as :mod:`shoplake.plans.merge_days` asks for: what they keep are rows as
+they landed, and a row that was kept once never does harm later.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplake.operators.versions import latest_by
-
 LANDING_ORDER = ["landed_on", "source_file", "line_no"]
 
 
-def merge_latest(state: DataFrame | None, rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """Upsert: per key, the row latest by landing position among the state and
-    the new rows, with ``versions`` = distinct variants over ``columns`` seen.
+def variants(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """Each distinct content of a key once, with the latest place where it landed."""
+    latest = rows.groupBy(key, *columns).agg(F.max(F.struct(*LANDING_ORDER)).alias("_at"))
+    return latest.select(key, *columns, *[F.col(f"_at.{c}").alias(c) for c in LANDING_ORDER])
+
+
+def latest_variant(kept: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """One row per key: its latest variant, and ``versions``, how many it has had."""
+    latest = kept.groupBy(key).agg(F.max(F.struct(*LANDING_ORDER, *columns)).alias("_r"), F.count(F.lit(1)).alias("versions"))
+    return latest.select(key, *[F.col(f"_r.{c}").alias(c) for c in [*columns, *LANDING_ORDER]], "versions")
+
 
-    The state holds one row per key plus ``_variants``, the distinct value
-    rows seen so far (small per key: one entry per distinct version)."""
-    fresh = rows.select(key, *columns, *LANDING_ORDER,
-                        F.array(F.struct(*[F.col(c) for c in columns])).alias("_variants"))
-    if state is not None:
-        fresh = state.select(key, *columns, *LANDING_ORDER, "_variants").unionByName(fresh)
-    latest = latest_by(fresh, [key], LANDING_ORDER, columns)
-    variants = (fresh.select(key, F.explode("_variants").alias("_v")).distinct()
-                .groupBy(key).agg(F.collect_set("_v").alias("_variants")))
-    return latest.join(variants, key).withColumn("versions", F.size("_variants").cast("long"))
+def _differs_from_last(columns: list[str], order: Window) -> Column:
+    changed = F.lag(F.lit(1)).over(order).isNull()
+    for c in columns:
+        changed = changed | ~F.col(c).eqNullSafe(F.lag(c).over(order))
+    return changed
 
 
-def merge_history(state: DataFrame | None, rows: DataFrame, key: str, tracked: list[str]) -> DataFrame:
-    """Type 2 history merge of one day's rows.
+def daily_changes(rows: DataFrame, key: str, tracked: list[str]) -> DataFrame:
+    """The rows of each landing day that differ from the key's row before them on that day.
 
-    The current version of each key in the day is placed before the day's rows
-    (by source_file, line_no); a row that differs from its predecessor opens a
-    version, the replaced current version is closed at the new version's
-    valid_from, and untouched keys keep their history as is.
+    The first row of a day always stays: whether it changes anything depends
+    on earlier days, of which more may still land.
     """
-    day = rows.select(key, *tracked, F.col("landed_on").alias("valid_from"),
-                      F.lit(1).alias("_seq"), "source_file", "line_no")
-    if state is not None:
-        touched = day.select(key).distinct().withColumn("_touched", F.lit(True))
-        marked = state.join(touched, key, "left")
-        replaced = F.col("is_current") & F.col("_touched").isNotNull()
-        current = marked.where(replaced).select(
-            key, *tracked, "valid_from", F.lit(0).alias("_seq"),
-            F.lit(None).cast("string").alias("source_file"), F.lit(None).cast("int").alias("line_no"))
-        keep = marked.where(~replaced).drop("_touched")
-        day = current.unionByName(day)
-    w = Window.partitionBy(key).orderBy("_seq", "valid_from", "source_file", "line_no")
-    changed = F.lit(False)
-    for c in tracked:
-        changed = changed | ~F.col(c).eqNullSafe(F.lag(c).over(w))
-    starts = day.withColumn("_open", F.lag(F.lit(1)).over(w).isNull() | changed).where("_open")
-    wv = Window.partitionBy(key).orderBy("_seq", "valid_from", "source_file", "line_no")
-    versions = starts.select(key, *tracked, "valid_from",
-                             F.lead("valid_from").over(wv).alias("valid_to"))
-    versions = versions.withColumn("is_current", F.col("valid_to").isNull())
-    if state is None:
-        return versions
-    return keep.unionByName(versions)
+    order = Window.partitionBy(key, "landed_on").orderBy("source_file", "line_no")
+    return (rows.select(key, *tracked, *LANDING_ORDER).withColumn("_changed", _differs_from_last(tracked, order))
+            .where("_changed").drop("_changed"))
+
+
+def history(kept: DataFrame, key: str, tracked: list[str]) -> DataFrame:
+    """A type 2 history: one row per change of a key, valid until the next one."""
+    order = Window.partitionBy(key).orderBy(*LANDING_ORDER)
+    starts = kept.withColumn("_changed", _differs_from_last(tracked, order)).where("_changed")
+    dated = starts.withColumn("valid_to", F.lead("landed_on").over(order))
+    return dated.select(key, *tracked, F.col("landed_on").alias("valid_from"), "valid_to",
+                        F.col("valid_to").isNull().alias("is_current"))

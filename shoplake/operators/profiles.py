@@ -8,38 +8,38 @@ from pyspark.sql import functions as F
 
 from shoplake.datasets import TRANSACTIONS, USERS
 from shoplake.functions import sqltext as _q
-from shoplake.operators.merges import merge_history, merge_latest
+from shoplake.operators.merges import daily_changes, history, latest_variant, variants
 from shoplake.plans.merge_days import merge_by_landing_day
 
 USER_VALUES = ["signup_date", "country", "age", "signup_channel"]
 
 
+def _merged_latest(rows: DataFrame, target: str, key: str, values: list[str]) -> DataFrame:
+    kept = merge_by_landing_day(rows, target, lambda r: variants(r, key, values))
+    return latest_variant(kept, key, values)
+
+
 def user_latest_profile(users: DataFrame, target: str) -> DataFrame:
-    """Upsert valid user rows into the versioned profile table at ``target``,
-    one landing day at a time; one current row per user."""
-    valid = users.where(USERS.keeps())
-    state = merge_by_landing_day(
-        valid, target, lambda s, day: merge_latest(s, day, "user_id", USER_VALUES))
-    return state.select("user_id", *USER_VALUES, F.col("landed_on").alias("updated_on"), "versions")
+    """Upsert the valid user rows of each new landing day into the profile
+    table at ``target``; one current row per user."""
+    found = _merged_latest(users.where(USERS.keeps()), target, "user_id", USER_VALUES)
+    return found.select("user_id", *USER_VALUES, F.col("landed_on").alias("updated_on"), "versions")
 
 
 def transaction_upsert(transactions: DataFrame, target: str) -> DataFrame:
     """Merge valid transactions into the serving table at ``target`` keyed by
     transaction_id; later corrections replace earlier versions, failing
     corrections never do."""
-    valid = transactions.where(TRANSACTIONS.keeps() & F.col("transaction_id").isNotNull())
     values = TRANSACTIONS.columns[1:]
-    state = merge_by_landing_day(
-        valid, target, lambda s, day: merge_latest(s, day, "transaction_id", values))
-    return state.select("transaction_id", *values, F.col("landed_on").alias("last_landed_on"), "versions")
+    valid = transactions.where(TRANSACTIONS.keeps() & F.col("transaction_id").isNotNull())
+    found = _merged_latest(valid, target, "transaction_id", values)
+    return found.select("transaction_id", *values, F.col("landed_on").alias("last_landed_on"), "versions")
 
 
 def users_change_history(users: DataFrame, target: str) -> DataFrame:
-    """A type 2 history of valid user profiles, merged one landing day at a time."""
-    valid = users.where(USERS.keeps())
-    state = merge_by_landing_day(
-        valid, target, lambda s, day: merge_history(s, day, "user_id", USER_VALUES))
-    return state.select("user_id", *USER_VALUES, "valid_from", "valid_to", "is_current")
+    """A type 2 history of valid user profiles, to which each landing day adds its changes."""
+    kept = merge_by_landing_day(users.where(USERS.keeps()), target, lambda r: daily_changes(r, "user_id", USER_VALUES))
+    return history(kept, "user_id", USER_VALUES)
 
 
 def duplicate_transaction_report(transactions: DataFrame) -> DataFrame:

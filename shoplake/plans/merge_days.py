@@ -1,62 +1,67 @@
-"""Applying a keyed merge one landing day at a time, with stored versions.
-
-The target is a folder of versions, one sub-folder per merged landing day
-(``day=yyyy-MM-dd``); the newest one is the current state. A folder beside the
-target records how many rows of its day each version holds. A run starts at the first landing day
-that is new or has got more rows since, and merges it and all later days again,
-so a second delivery of a day isn't lost, and replaying merged days changes
-nothing. A run stopped half-way resumes from the last complete version.
+"""Keyed tables that grow by what each landing day brings.
+
+A merge writes the rows of the new landing days, reduced to what the table can
+ever need, as one more ``landed=<n>`` folder; what is already stored isn't
+rewritten. Reading reduces all folders together. Once the new folders hold as
+much as the last ``merged=<n>`` folder, they are merged with it into the next
+one, so over time each row is rewritten only a few times.
+
+Reducing must give the same whatever the grouping, order and repetition of
+rows. A second delivery of a day, a run repeated after a failure and the
+replay of merged days then need no special care.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-RECORD = "day date, rows long, stamp long"
+RECORD = "day date, rows long, run long"
+#: New folders that are read along before merging them is considered.
+FEW = 4
 
 
-def _merged_days(spark: SparkSession, target: str) -> list[dt.date]:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(target)
-    fs = root.getFileSystem(conf)
-    if not fs.exists(root):
+def complete_folders(spark: SparkSession, root: str, prefix: str) -> list[int]:
+    """The numbers of the folders ``<prefix><number>`` in ``root`` that were written to the end."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    folder = path(root)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(folder):
         return []
-    days = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("day=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            days.append(dt.date.fromisoformat(name[4:]))
-    return sorted(days)
+    names = [(status.getPath().getName(), status.getPath()) for status in files.listStatus(folder)]
+    return sorted(int(name[len(prefix):]) for name, found in names if name.startswith(prefix) and files.exists(path(found, "_SUCCESS")))
 
 
-def merge_by_landing_day(rows: DataFrame, target: str,
-                         merge: Callable[[DataFrame | None, DataFrame], DataFrame],
+def merge_by_landing_day(rows: DataFrame, target: str, reduce: Callable[[DataFrame], DataFrame],
                          day_col: str = "landed_on") -> DataFrame:
-    """Merge ``rows`` into the versioned ``target`` one ``day_col`` value at a
-    time with ``merge(state, day_rows)``; return the newest state. ``rows`` has
-    all that landed on the days it holds."""
-    spark, records = rows.sparkSession, f"{target.rstrip('/')}-merged"
+    """Merge the landing days of ``rows`` that are new, or have got more rows since, into ``target``.
+
+    ``rows`` has all that landed on the days it holds. Returns the reduced
+    rows of all days merged so far.
+    """
+    spark, root = rows.sparkSession, target.rstrip("/")
     # One row per calendar day, a bounded list.
     landed = {r[0]: r[1] for r in rows.where(F.col(day_col).isNotNull()).groupBy(day_col).count().collect()}
-    versions = _merged_days(spark, target)
-    spark.createDataFrame([], RECORD).write.mode("ignore").parquet(f"{records}/of=none")  # a run may stop before its first record
-    known = {r.day: r for r in spark.read.schema(RECORD).parquet(records).collect()}
-    state, stamp, latest = None, 0, max((r.stamp for r in known.values()), default=0)
-    for day in sorted({*landed, *versions}):
-        path, record = f"{target}/day={day.isoformat()}", known.get(day)
-        # A version stands if it has all of its day's rows and was made after the version before it.
-        if day in versions and record and record.rows >= landed.get(day, 0) and record.stamp > stamp:
-            stamp = record.stamp
-        else:
-            latest += 1
-            stamp = latest
-            merge(state, rows.where(F.col(day_col) == F.lit(day))).write.mode("overwrite").parquet(path)
-            spark.createDataFrame([(day, landed.get(day, 0), stamp)], RECORD).coalesce(1).write.mode("overwrite").parquet(f"{records}/of={day.isoformat()}")
-        state = spark.read.parquet(path)
-    return state
+    records = [r for n in complete_folders(spark, f"{root}/records", "run=")
+               for r in spark.read.schema(RECORD).parquet(f"{root}/records/run={n}").collect()]
+    known: dict = {}
+    for r in records:
+        known[r.day] = max(known.get(r.day, 0), r.rows)
+    new = [day for day, n in landed.items() if n > known.get(day, 0)]
+    run = 1 + max((r.run for r in records), default=0)
+    if new or not records:
+        reduce(rows.where(F.col(day_col).isin(new))).write.mode("overwrite").parquet(f"{root}/landed={run}")
+        noted = spark.createDataFrame([(day, landed[day], run) for day in new] or [(None, 0, run)], RECORD)
+        noted.coalesce(1).write.mode("overwrite").parquet(f"{root}/records/run={run}")
+
+    base = complete_folders(spark, root, "merged=")[-1:]
+    fresh = [f"{root}/landed={n}" for n in complete_folders(spark, root, "landed=") if not base or n > base[0]]
+    old = [f"{root}/merged={n}" for n in base]
+    if len(fresh) > FEW and (not old or spark.read.parquet(*fresh).count() >= spark.read.parquet(*old).count()):
+        newest = int(fresh[-1].rsplit("=", 1)[1])
+        reduce(spark.read.parquet(*old, *fresh)).write.mode("overwrite").parquet(f"{root}/merged={newest}")
+        old, fresh = [f"{root}/merged={newest}"], []
+    return reduce(spark.read.parquet(*old, *fresh))
+

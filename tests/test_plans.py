@@ -6,14 +6,16 @@ from __future__ import annotations
 import datetime as dt
 import glob
 import os
+import random
 import tempfile
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake import jobs
 from shoplake.datasets import CLICKS, CLICKS_SCHEMA, TRANSACTIONS_SCHEMA, USERS_SCHEMA
-from shoplake.operators import merges, reports, sequences
+from shoplake.operators import reports, sequences
 from shoplake.plans import serving
 from shoplake.plans.merge_days import merge_by_landing_day
 from shoplake.plans.raw_to_processed import process_dataset, raw_to_processed
@@ -58,14 +60,17 @@ def test_raw_to_processed_writes_everything(spark):
     assert sorted((r[0], r[1]) for r in days) == [(19, 1), (20, 1)]
 
 
+USERS_SCHEMA_WITH_PLACE = ("user_id string, signup_date string, country string, age int, "
+                           "signup_channel string, landed_on date, source_file string, line_no int")
+
+
 def landed_users(spark):
     rows = [("U1", "2024-01-05", "FR", 30, "ads", dt.date(2026, 3, 1), "f1", 2),
             ("U1", "2024-01-05", "FR", 31, "ads", dt.date(2026, 3, 2), "f2", 2),
             ("U1", "2024-01-05", "FR", 30, "ads", dt.date(2026, 3, 2), "f2", 3),
             ("U2", "2024-01-05", None, 30, "ads", dt.date(2026, 3, 1), "f1", 3),
             ("U2", "2024-01-05", None, 30, "ads", dt.date(2026, 3, 1), "f1", 3)]
-    return spark.createDataFrame(rows, "user_id string, signup_date string, country string, age int, "
-                                       "signup_channel string, landed_on date, source_file string, line_no int")
+    return spark.createDataFrame(rows, USERS_SCHEMA_WITH_PLACE)
 
 
 def test_day_merges_match_one_shot_and_replays_change_nothing(spark):
@@ -86,17 +91,42 @@ def test_day_merges_match_one_shot_and_replays_change_nothing(spark):
     ]
 
 
-def test_merge_resumes_from_last_version(spark):
-    users = landed_users(spark)
-    target = tempfile.mkdtemp() + "/t"
-    def merge(state, day):
-        return merges.merge_latest(state, day, "user_id", ["age"])
-
-    merge_by_landing_day(users.where(F.col("landed_on") == dt.date(2026, 3, 1)), target, merge)
-    assert sorted(os.listdir(target)) == ["day=2026-03-01"]
-    state = merge_by_landing_day(users, target, merge)
-    assert sorted(os.listdir(target)) == ["day=2026-03-01", "day=2026-03-02"]
-    assert {(r.user_id, r.age, r.versions) for r in state.collect()} == {("U1", 30, 2), ("U2", 30, 1)}
+def test_a_merge_writes_only_what_its_day_brings(spark, tmp_path):
+    from shoplake.operators import profiles
+    schema = USERS_SCHEMA_WITH_PLACE
+    days = [dt.date(2026, 3, d) for d in range(1, 15)]
+    rnd = random.Random(6)
+    rows = [(f"U{i}", "2024-01-05", rnd.choice("AB"), rnd.choice([30, 31]), None, day, f"f{day}", n)
+            for day in days for n, i in enumerate([*range(100, 400)] if day == days[0] else [rnd.randint(100, 500) for _ in range(20)])]
+    users, target = spark.createDataFrame(rows, schema), str(tmp_path / "profiles")
+    written = {}
+    for day in days:
+        profiles.user_latest_profile(users.where(F.col("landed_on") == F.lit(day)), target)
+        for name in os.listdir(target):
+            if name != "records" and name not in written:
+                written[name] = spark.read.parquet(f"{target}/{name}").count()
+    assert all(written[f"landed={n}"] <= 20 for n in range(2, 15))
+    assert sum(written.values()) <= 3 * len(rows)
+    whole = profiles.user_latest_profile(users, str(tmp_path / "at_once"))
+    again = profiles.user_latest_profile(users, target)  # all of it is known
+    assert sorted(map(str, again.collect())) == sorted(map(str, whole.collect())) and "landed=15" not in os.listdir(target)
+
+
+def test_days_may_land_in_any_order_and_in_parts(spark, tmp_path):
+    from shoplake.operators import profiles
+    rnd = random.Random(8)
+    rows = [(f"U{rnd.randint(0, 9)}", "2024-01-05", rnd.choice("AB"), 30, None, dt.date(2026, 3, rnd.randint(1, 9)), "f", n) for n in range(200)]
+    users = spark.createDataFrame(rows, USERS_SCHEMA_WITH_PLACE)
+    target = str(tmp_path / "history")
+    half = users.where("line_no % 2 = 0")
+    for part in (half.where("day(landed_on) > 5"), half.where("day(landed_on) <= 3"), users):
+        found = profiles.users_change_history(part, target)
+    assert sorted(map(str, found.collect())) == sorted(map(str, profiles.users_change_history(users, str(tmp_path / "at_once")).collect()))
+    versions = 0
+    for user in {r[0] for r in rows}:
+        own = [r[2] for r in sorted((r for r in rows if r[0] == user), key=lambda r: (r[5], r[7]))]
+        versions += sum(a != b for a, b in zip([None, *own], own))
+    assert found.count() == versions and found.where("is_current").count() == len({r[0] for r in rows})
 
 
 def test_jdbc_round_trip_keeps_nonfinite_and_spaces(spark):
@@ -146,15 +176,11 @@ def test_latest_profile_is_an_aggregate_not_a_window(spark, small_dir):
 
 def test_second_delivery_of_a_landing_day_is_merged(spark, tmp_path):
     rows = spark.createDataFrame([(1, "a", dt.date(2026, 3, 1)), (2, "b", dt.date(2026, 3, 1)), (3, "c", dt.date(2026, 3, 2))], "k int, v string, landed_on date")
-
-    def merge(state, day):
-        day = day.select("k", "v")
-        return day if state is None else state.join(day, "k", "left_anti").unionByName(day)
-
     target = str(tmp_path / "merged")
-    assert merge_by_landing_day(rows.where("k != 2"), target, merge).count() == 2
-    assert merge_by_landing_day(rows, target, merge).count() == 3
-    assert merge_by_landing_day(rows, target, merge).count() == 3
+    assert merge_by_landing_day(rows.where("k != 2"), target, DataFrame.distinct).count() == 2
+    assert merge_by_landing_day(rows, target, DataFrame.distinct).count() == 3
+    assert merge_by_landing_day(rows, target, DataFrame.distinct).count() == 3
+    assert merge_by_landing_day(rows.where("k = 9"), str(tmp_path / "empty"), DataFrame.distinct).count() == 0
 
 
 def test_cluster_session_needs_a_shared_folder():
