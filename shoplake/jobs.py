@@ -16,13 +16,15 @@ from pyspark.sql.types import StringType
 
 from shoplake.datasets import CLICKS, TRANSACTIONS, USERS
 from shoplake.functions import sqltext as _q
-from shoplake.operators import active_users
+from shoplake.operators import active_users, dependencies
 from shoplake.operators import clicks as click_ops
 from shoplake.operators import models, profiles, quality, records, reports, sequences, sketches, stamps
 from shoplake.plans import curated, serving
 from shoplake.plans import raw_to_processed as landing
 from shoplake.plans import replay
+from shoplake.plans.damaged_lines import quarantine
 from shoplake.session import use_utc, work_dir
+from shoplake.sinks import catalog
 from shoplake.sinks import files as file_sinks
 from shoplake.sinks import jdbc as jdbc_sinks
 from shoplake.sources import tables
@@ -568,6 +570,41 @@ def rolling_active_users(spark: SparkSession, folder: str) -> DataFrame:
     return active_users.rolling_active_users(active_users.stored_summaries(spark, store))
 
 
+def damaged_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed lines that don't fit their file's layout, with what is wrong, quarantined per landing day."""
+    use_utc(spark)
+    lines = tables.landing_lines(spark, folder).unionByName(tables.user_file_lines(spark, folder))
+    return quarantine(lines, f"{work_dir(spark, 'quarantine')}/lines")
+
+
+def column_dependencies(spark: SparkSession, folder: str) -> DataFrame:
+    """Which columns of the transactions determine others; the rows that break
+    such a rule are written beside it, per dependency."""
+    use_utc(spark)
+    place = ["source_file", "line_no"]
+    rows = tables.transactions(spark, folder).dropDuplicates(place)  # a file that landed twice counts once
+    found, holding = dependencies.column_dependencies(rows, TRANSACTIONS.columns)
+    breaking = dependencies.breaking_rows(rows, TRANSACTIONS.columns, holding, place)
+    breaking.write.partitionBy("determinant", "dependent").parquet(f"{work_dir(spark, 'dependencies')}/breaking")
+    return found
+
+
+# Buckets of the user tables: enough for files of about 100 MB where users and their sales take 25 GB.
+USER_BUCKETS = 256
+
+
+def revenue_from_bucketed_tables(spark: SparkSession, folder: str, buckets: int = USER_BUCKETS) -> DataFrame:
+    """Revenue by country over valid users and transactions stored in buckets
+    of user_id, so that neither is shuffled for the join."""
+    users, transactions, _ = _tables(spark, folder)
+    out = work_dir(spark, "bucketed")
+    database = _database(out)
+    catalog.create_database(spark, database, f"{out}/{database}.db")
+    catalog.write_bucketed(quality.valid_users(users), database, "users", "user_id", buckets)
+    catalog.write_bucketed(quality.valid_transactions(transactions), database, "transactions", "user_id", buckets)
+    return reports.country_revenue(spark.table(f"{database}.transactions"), spark.table(f"{database}.users"))
+
+
 def sessions_by_channel(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions, session length, clicks per session and purchase rate per signup channel."""
     users, _, clicks = _tables(spark, folder)

@@ -50,7 +50,8 @@ def _dataset_name() -> Column:
             .otherwise(CLICKS.name))
 
 
-def _landed_on() -> Column:
+def landing_day() -> Column:
+    """The day in the path of a landed file, ``source_file``."""
     day = F.regexp_extract("source_file", r"(\d{4}[-/]\d{2}[-/]\d{2})", 1)
     return F.try_to_timestamp(F.translate(day, "/", "-"), F.lit("yyyy-MM-dd")).cast("date")
 
@@ -115,7 +116,7 @@ def land_files(listing: DataFrame, landing_root: str, out_root: str, run_ts: dt.
     for more in counts[1:]:
         counted = counted.unionByName(more)
     zero = {"valid_count": 0, "invalid_count": 0}
-    taken = files.withColumn("landed_on", _landed_on()).join(counted, "source_file", "left").fillna(zero)
+    taken = files.withColumn("landed_on", landing_day()).join(counted, "source_file", "left").fillna(zero)
     taken.write.mode("overwrite").parquet(f"{out_root}/files/{delivery}")
     summary = (spark.read.schema(FILES_SCHEMA).parquet(f"{out_root}/files/{delivery}").groupBy("dataset")
                .agg(F.sum("valid_count").alias("valid_count"), F.sum("invalid_count").alias("invalid_count")))

@@ -226,3 +226,16 @@ def test_scores_that_do_not_settle_raise(spark):
     edges = spark.createDataFrame([("a", "b", 3), ("b", "a", 1), ("b", "c", 1), ("c", "a", 2)], "from_page string, to_page string, transitions long")
     with pytest.raises(RuntimeError):
         sequences.page_rank(edges, max_iter=2)
+
+
+def test_bucketed_tables_join_without_a_shuffle(spark, small_dir):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to broadcast
+    try:
+        found = jobs.revenue_from_bucketed_tables(spark, small_dir, buckets=8)
+        joined = plan_of(found).split("Join", 1)[1]
+        assert "Exchange" not in joined and "Bucketed: true" in found._jdf.queryExecution().explainString(
+            spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+        assert sorted(map(str, found.collect())) == sorted(map(str, jobs.revenue_by_country(spark, small_dir).collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
