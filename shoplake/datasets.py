@@ -20,6 +20,7 @@ that the valid and rejected sides together cover every row.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -133,7 +134,7 @@ TRANSACTIONS = Dataset(
 
 CLICKS = Dataset(
     "clickstream", CLICKS_SCHEMA, clicks_rule,
-    casts={"ts": parse_instant},
+    casts={"ts": partial(parse_instant, need_zone=True)},
     reasons=(
         ("event_id_null", lambda: F.col("event_id").isNotNull()),
         ("user_id_null", lambda: F.col("user_id").isNotNull()),

@@ -1,9 +1,10 @@
 """Money: totals are doubles on landing and are summed exactly in cents.
 
 Each total is rounded half up to cents by a decimal cast (the decimal value
-of the double's shortest text, so 1.005 becomes 1.01), kept as whole cents in
-a long so the sum is exact and stays on the fast primitive-long path, and the
-sum is returned as a double. NaN and infinite totals are left out.
+of the double's shortest text, so 1.005 becomes 1.01) and kept as whole cents in
+a decimal of 38 digits, so that no sum of real amounts is too large, and the
+sum is returned as a double. NaN and infinite totals are left out, and so are
+those of 10**34 or more.
 """
 
 from __future__ import annotations
@@ -23,9 +24,9 @@ def finite(x) -> Column:
 
 
 def cents(x) -> Column:
-    """A finite amount rounded half up to whole cents, as a long; else NULL."""
+    """A finite amount rounded half up to whole cents, as a decimal; else NULL."""
     c = _col(x)
-    return F.when(finite(c), (c.try_cast("decimal(18,2)") * 100).cast("long"))
+    return F.when(finite(c), F.try_multiply(c.try_cast("decimal(38,2)"), F.lit(100)).cast("decimal(38,0)"))
 
 
 def sum_cents(x) -> Column:

@@ -40,7 +40,7 @@ def iso_date(x: str) -> str:
 
 def cents(x: str) -> str:
     """SQL for an amount rounded to cents, NULL when NaN or infinite."""
-    return f"(CASE WHEN isfinite({x}) THEN CAST({x} AS DECIMAL(18,2)) END)"
+    return f"(CASE WHEN isfinite({x}) THEN CAST({x} AS DECIMAL(38,2)) END)"
 
 
 def revenue(x: str) -> str:

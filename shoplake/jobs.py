@@ -520,7 +520,7 @@ def external_table(spark: SparkSession, folder: str, run_ts: dt.datetime = DEFAU
 _RUN = DEFAULT_RUN_TS
 _RUN_PARTS = f"{_RUN.year} AS processed_time_year, {_RUN.month} AS processed_time_month, " \
              f"{_RUN.day} AS processed_time_day"
-_VALID_CLICKS_TYPED = (f"SELECT event_id, user_id, page, action, {_q.instant('ts')} AS ts FROM clickstream "
+_VALID_CLICKS_TYPED = (f"SELECT event_id, user_id, page, action, {_q.zoned_instant('ts')} AS ts FROM clickstream "
                        f"WHERE {_q.CLICKS_RULE}")
 
 PARTITION_STAMP_SQL = f"SELECT *, {_RUN_PARTS} FROM shop_users"

@@ -117,7 +117,7 @@ def revenue_by_payment_type(transactions: DataFrame) -> DataFrame:
     # the already-aggregated rows, not over the transactions.
     return groups.select(
         "payment_type", "transactions", _revenue_col().alias("revenue"),
-        (F.col("_cents") / F.sum("_cents").over(Window.partitionBy())).alias("share"),
+        (F.col("_cents").cast("double") / F.sum("_cents").over(Window.partitionBy())).alias("share"),
     )
 
 
@@ -355,7 +355,7 @@ GROUP BY 1, 2, 3
 """
 
 PEAK_HOURS_SQL = f"""
-SELECT CAST(hour({_q.instant('ts')}) AS INTEGER) AS activity_hour, count(*) AS event_count
+SELECT CAST(hour({_q.zoned_instant('ts')}) AS INTEGER) AS activity_hour, count(*) AS event_count
 FROM clickstream WHERE {_q.CLICKS_RULE} GROUP BY 1
 """
 
@@ -363,7 +363,7 @@ LATEST_CLICKS_SQL = f"""
 SELECT row_number() OVER (ORDER BY t DESC NULLS LAST, event_id NULLS LAST, user_id NULLS LAST,
                           page NULLS LAST, action NULLS LAST) AS position,
        event_id, user_id, page, action, t AS ts
-FROM (SELECT *, {_q.instant('ts')} AS t FROM clickstream WHERE {_q.CLICKS_RULE})
+FROM (SELECT *, {_q.zoned_instant('ts')} AS t FROM clickstream WHERE {_q.CLICKS_RULE})
 """
 
 REVENUE_BY_LAST_PAGE_SQL = f"""
@@ -376,7 +376,7 @@ GROUP BY 1
 """
 
 DASHBOARD_LINES_SQL = f"""
-WITH c AS (SELECT event_id, user_id, page, action, {_q.instant('ts')} AS ts FROM clickstream WHERE {_q.CLICKS_RULE}),
+WITH c AS (SELECT event_id, user_id, page, action, {_q.zoned_instant('ts')} AS ts FROM clickstream WHERE {_q.CLICKS_RULE}),
 h AS (SELECT hour(ts) AS activity_hour, count(*) AS event_count FROM c GROUP BY 1),
 r AS ({REVENUE_BY_COUNTRY_SQL})
 SELECT 'latest_clicks' AS report,

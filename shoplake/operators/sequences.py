@@ -61,7 +61,7 @@ def distinct_parsed_clicks(clicks: DataFrame, bucket_seconds: int = BUCKET_SECON
     that follow, and spreads a hot user over its active minutes.
     """
     rows = (clicks.where(CLICKS.keeps()).select(*CLICKS.columns)
-            .withColumn("instant", parse_instant("ts")).where(F.col("instant").isNotNull())
+            .withColumn("instant", parse_instant("ts", need_zone=True)).where(F.col("instant").isNotNull())
             .withColumn("_bucket", _bucket("instant", bucket_seconds)))
     return rows.repartition("user_id", "_bucket").distinct()
 
@@ -204,9 +204,9 @@ def page_rank_of_pages(clicks: DataFrame) -> DataFrame:
     return page_rank(page_transitions(clicks))
 
 
-_DISTINCT_PARSED = f"""(SELECT *, {_q.instant('ts')} AS instant FROM
+_DISTINCT_PARSED = f"""(SELECT *, {_q.zoned_instant('ts')} AS instant FROM
   (SELECT DISTINCT {_q.CLICKS_COLUMNS} FROM clickstream WHERE {_q.CLICKS_RULE})
-  WHERE {_q.instant('ts')} IS NOT NULL)"""
+  WHERE {_q.zoned_instant('ts')} IS NOT NULL)"""
 
 SESSIONIZE_CLICKS_SQL = f"""
 WITH r AS (

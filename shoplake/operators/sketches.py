@@ -98,8 +98,8 @@ def approx_heavy_users(clicks: DataFrame, share: float = 0.01, k: int = 1000) ->
 # while no task meets more than k users a day.
 APPROX_HEAVY_USERS_SQL = f"""
 WITH r AS (
-  SELECT CAST({_q.instant('ts')} AS DATE) AS event_date, user_id
-  FROM clickstream WHERE {_q.CLICKS_RULE} AND {_q.instant('ts')} IS NOT NULL
+  SELECT CAST({_q.zoned_instant('ts')} AS DATE) AS event_date, user_id
+  FROM clickstream WHERE {_q.CLICKS_RULE} AND {_q.zoned_instant('ts')} IS NOT NULL
 ), d AS (SELECT event_date, count(*) AS n FROM r GROUP BY 1),
 u AS (SELECT event_date, user_id, count(*) AS est_clicks FROM r GROUP BY 1, 2)
 SELECT u.event_date, u.user_id, u.est_clicks FROM u JOIN d USING (event_date)

@@ -46,3 +46,10 @@ def test_labels_and_pages(spark):
     assert one(spark, [" Books ", "BOOKS", None], label) == ["books", "books", None]
     assert one(spark, ["/Product/", "/search?q=a/b", " /home ", "/", "", None, "/prödukt"], normalize_page) == [
         "/product", "/search", "/home", "/", "", None, "/prödukt"]
+
+
+def test_sums_of_huge_amounts(spark):
+    amounts = [1e17, *[9e15] * 12]
+    df = spark.createDataFrame([(x,) for x in amounts], "x double")
+    assert df.agg(sum_cents("x")).first()[0] == sum(amounts)
+    assert one(spark, [9e15, 1e17, 1e300], cents, "double") == [900000000000000000, 10 ** 19, None]

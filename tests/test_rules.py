@@ -97,3 +97,12 @@ def test_reject_reasons_count_each_broken_part(spark):
     df = df.withColumn("landed_on", F.to_date(F.lit("2026-03-01")))
     got = {r.reason: r.rows for r in quality.reject_reasons(df, USERS, F.col("landed_on")).collect()}
     assert got == {"user_id_null": 1, "age_not_positive": 1, "signup_date_length": 1}
+
+
+def test_click_reports_leave_out_times_without_a_zone(spark):
+    from shoplake.operators import clicks, reports
+    # Long enough to be valid, but without a zone: made up for the test.
+    rows = [("E1", "U1", "/", "view", "2026-03-02T22:09:01.123456"), ("E2", "U1", "/", "view", "2026-03-02T21:09:01.123456Z")]
+    table = spark.createDataFrame(rows, "event_id string, user_id string, page string, action string, ts string")
+    assert {(r.activity_hour, r.event_count) for r in reports.peak_hours(table).collect()} == {(21, 1), (None, 1)}
+    assert [r.clicks for r in clicks.hourly_clicks_by_page(table).collect()] == [1]
