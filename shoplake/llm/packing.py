@@ -10,7 +10,9 @@ of one length which sequences they go to, and a join carries it out.
 from __future__ import annotations
 
 import gc
+import json
 import os
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
@@ -21,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplake.llm.bytetokens import byte_alphabet
 from shoplake.llm.tables import stored
 from shoplake.llm.textarrays import slices
 
@@ -29,6 +32,45 @@ MAX_KNOWN_WORDS = 800_000
 ROWS_PER_SLOT = 200_000
 
 
+#: Latin letters in lower case, which the tokenizer takes as one piece and changes no further.
+PLAIN = re.compile("[a-zß-öø-ÿ]+")
+
+
+class PlainWords:
+    """A fast encoder for words of ``PLAIN`` letters with a vocabulary that marks word ends.
+
+    The vocabulary has two symbols per byte, one of them for the last byte of a
+    word. Each symbol is spelled as a character of two bytes, which a byte-level
+    encoder puts together first, since single symbols have the lowest ids.
+    """
+
+    def __init__(self, path: str):
+        import tiktoken
+
+        with open(path, encoding="utf-8") as file:
+            vocabulary = json.load(file)["model"]["vocab"]
+        alphabet, end = byte_alphabet(), "</w>"
+        self.inner = {b: chr(0x100 + b) for b in range(256)}
+        self.last = {b: chr(0x200 + b) for b in range(256)}
+        ranks = {}
+        for token, i in vocabulary.items():
+            body = token.removesuffix(end)
+            if all(c in alphabet for c in body) and not body.startswith("<|"):
+                data = [alphabet[c] for c in body]
+                ranks["".join([*map(self.inner.get, data[:-1]), (self.last if token != body else self.inner)[data[-1]]]).encode()] = i
+        self.space = len(vocabulary)
+        unused = (bytes([b]) for b in range(256) if b != 0x20)
+        ranks |= {b" ": self.space} | {b: self.space + 1 + i for i, b in enumerate(unused)}
+        self.encoding = tiktoken.Encoding("word ends", pat_str="[^ ]+| ", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each word."""
+        spelled = [w[:-1].decode("latin-1").translate(self.inner) + self.last[w[-1]] for w in words]
+        ids = np.array(self.encoding.encode_ordinary(" ".join(spelled)), "<u4")
+        data, cuts = ids.tobytes(), (4 * np.flatnonzero(ids == self.space)).tolist()
+        return [data[a:b] for a, b in zip([0, *(c + 4 for c in cuts)], [*cuts, len(data)])] if words else []
+
+
 class WordTokens(dict):
     """Token ids (little-endian, 4 bytes each) by white-space-separated chunk of text.
 
@@ -42,6 +84,7 @@ class WordTokens(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.plain = PlainWords(path)
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -50,6 +93,9 @@ class WordTokens(dict):
         """Tokenize chunks met for the first time; a letter before a final comma or stop ends a token."""
         split = {w: w[:-1] if w[-1:] in (b",", b".") and w[-2:-1].isalnum() else w for w in unknown}
         stems = [w for w in set(split.values()) | {b",", b"."} if w not in self]
+        plain = [w for w in stems if PLAIN.fullmatch(w.decode())]
+        self.update(zip(plain, self.plain.encode(plain)))
+        stems = [w for w in stems if w not in self]
         for w, e in zip(stems, self.tokenizer.encode_batch_fast([w.decode() for w in stems], add_special_tokens=False)):
             self[w] = np.array(e.ids, "<u4").tobytes()
         for w, stem in split.items():
