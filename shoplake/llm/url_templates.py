@@ -1,6 +1,6 @@
 """URL filtering by rules and, where no rule fits, by templates learnt from labelled URLs.
 
-Per host, paths form a tree of segments. Segments that a single URL has are
+Per host, paths form a tree of segments. Segments that a single path has are
 variable and become a wildcard. Sibling branches whose labelled
 URLs don't differ significantly are merged, and a branch is blocked if its
 share of allowed URLs, smoothed towards that of the branches above, is low.
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shoplake.llm.tables import stored
 
-#: URLs that make a segment a fixed part of its site; one with fewer is an id, a title or a date.
+#: Paths that make a segment a fixed part of its site; one with fewer is an id, a title or a date.
 LEAST_URLS = 2
 
 
@@ -40,11 +40,13 @@ def rule_column(rules: Sequence[tuple[str, str]]) -> Column:
 def with_templates(urls: DataFrame) -> DataFrame:
     """Add ``template``: the path with variable segments as ``*``.
 
-    The tree is built level by level, each from the URLs that still have
-    segments to place. A URL that is alone in its branch has only variable
-    segments left, so a long path by itself adds no levels.
+    The tree is built level by level, each from the paths that still have
+    segments to place. Every path counts once, however often a crawl lists it.
+    A path that is alone in its branch has only variable segments left, so a
+    long one by itself adds no levels.
     """
-    ahead = stored(urls.withColumn("segments", F.slice(F.split("path", "/"), F.lit(2), F.size(F.split("path", "/")))).withColumn("template", F.lit("")), "url_levels")
+    paths = urls.select("host", "path").distinct()
+    ahead = stored(paths.withColumn("segments", F.slice(F.split("path", "/"), F.lit(2), F.size(F.split("path", "/")))).withColumn("template", F.lit("")), "url_levels")
     level, placed = 0, []
     while True:
         more = F.size("segments") > level
@@ -61,9 +63,9 @@ def with_templates(urls: DataFrame) -> DataFrame:
         step = F.when(F.col("fixed"), F.concat(F.lit("/"), "segment")).when(~F.col("fixed"), rest).otherwise("/*")
         ahead = stored(ahead.join(known, ["host", "template", "segment"], "left").withColumn("template", F.concat("template", step))
                        .withColumn("segments", F.when(~F.col("fixed"), F.array().cast("array<string>")).otherwise(F.col("segments")))
-                       .select(*urls.columns, "segments", "template"), "url_levels")
+                       .select("host", "path", "segments", "template"), "url_levels")
         level += 1
-    return reduce(DataFrame.unionByName, placed).drop("segments")
+    return urls.join(reduce(DataFrame.unionByName, placed).drop("segments"), ["host", "path"])
 
 
 def template_verdicts(urls: DataFrame, prior_weight: float = 10.0, least_purity: float = 0.5, z: float = 2.58) -> DataFrame:

@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 
 from shoplake.llm.queries import URL_RULES
-from shoplake.llm.url_templates import judge_urls
+from shoplake.llm.url_templates import judge_urls, with_host_and_path, with_templates
 from shoplake.llm.warc import Records, archive_round_trip, page_record
 
 SCHEMA = "page_id long, url string, html string, path string, host string, response long"
@@ -83,3 +83,12 @@ def test_sections_are_told_apart_at_any_depth_and_number(spark):
              for i in range(40 * paths.index(path), 40 * paths.index(path) + 40, 2)]
     found = judge_urls(pages(spark, rows), rules).where("rule IS NULL AND page_id < 9999").select("host", "template", "verdict").distinct().collect()
     assert {(r.host + r.template, r.verdict) for r in found} == {(f"{path}/*", "block" if path.endswith(("/s07", "/bad")) else "allow") for path in paths}
+
+
+def test_repeated_urls_change_no_template(spark):
+    urls = [f"http://a.org/{section}/item-{i}" for section in ("news", "shop") for i in range(40)] + ["http://a.org/", "http://b.org/x"]
+    once = with_templates(with_host_and_path(spark.createDataFrame([(u,) for u in urls], "url string")))
+    often = with_templates(with_host_and_path(spark.createDataFrame([(u,) for u in urls * 3], "url string")))
+    found = {r.url: r.template for r in once.collect()}
+    assert set(found.values()) == {"/news/*", "/shop/*", "/*"} and often.count() == 3 * len(urls)
+    assert {(r.url, r.template) for r in often.collect()} == set(found.items())
