@@ -5,9 +5,10 @@ day in the path: ``raw/users/``, ``raw/transactions/`` and click files below
 ``raw/clickstream/`` or ``raw/yyyy/MM/dd/HH/``. A run takes exactly the files
 that no earlier run took; a file stream's checkpoint remembers them.
 
-Each run adds its own ``delivery=<id>`` folder to its run day, so a later
-delivery replaces nothing and a run repeated after a failure overwrites only
-what it left itself:
+A run takes its files in deliveries of bounded number, so the lists of paths
+that the readers need stay small. Each delivery adds its own ``delivery=<id>``
+folder to its run day. A later one replaces nothing, and one repeated after a
+failure overwrites only what it left itself:
 
 * ``<dataset>/<run day>/``: valid rows, typed, as Parquet;
 * ``error/<dataset>/<run day>/``: each file's distinct rejects as headed CSV;
@@ -135,9 +136,10 @@ def _first_run_ts(spark: SparkSession, out_root: str, delivery: str, run_ts: dt.
 
 
 def start_landing_run(spark: SparkSession, landing_root: str, out_root: str, checkpoint: str,
-                      run_ts: dt.datetime) -> StreamingQuery:
+                      run_ts: dt.datetime, files_at_once: int = 10_000) -> StreamingQuery:
     """Land every file below ``landing_root``/raw that no earlier run with this
-    checkpoint took, then stop. Without new files nothing is written."""
+    checkpoint took, ``files_at_once`` in a delivery, then stop. Without new
+    files nothing is written."""
     root = out_root.rstrip("/")
 
     def land(batch: DataFrame, batch_id: int) -> None:
@@ -146,7 +148,7 @@ def start_landing_run(spark: SparkSession, landing_root: str, out_root: str, che
 
     # Only paths are selected, so no file's content is read for the listing.
     listing = file_stream(spark, f"{landing_root.rstrip('/')}/raw", LISTING_SCHEMA, fmt="binaryFile",
-                          max_files_per_trigger=None, options={"recursiveFileLookup": "true"})
+                          max_files_per_trigger=files_at_once, options={"recursiveFileLookup": "true"})
     writer = (listing.select(_path().alias("path")).writeStream.foreachBatch(land)
               .option("checkpointLocation", checkpoint))
     return with_trigger(writer, None).start()

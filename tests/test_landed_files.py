@@ -36,7 +36,7 @@ COUNTS = {
 }
 
 
-def land(spark, base, rounds):
+def land(spark, base, rounds, files_at_once=10_000):
     """Write each round's files, then run the job; return the counts per file."""
     for day, names in enumerate(rounds, start=1):
         for name in names:
@@ -44,7 +44,7 @@ def land(spark, base, rounds):
             path.parent.mkdir(parents=True, exist_ok=True)
             path.write_bytes(FILES[name].encode())
         query = start_landing_run(spark, str(base / "landing"), str(base / "out"), str(base / "checkpoint"),
-                                  dt.datetime(2026, 4, 1 + day // 3, 6))
+                                  dt.datetime(2026, 4, 1 + day // 3, 6), files_at_once)
         query.awaitTermination()
         assert query.exception() is None
     return [tuple(r) for r in read_landed_files(spark, str(base / "out")).collect()]
@@ -57,6 +57,11 @@ def test_rounds_do_not_change_what_is_landed(spark, tmp_path):
     assert sorted(together) == sorted(apart) == sorted(COUNTS)
 
 
+def test_one_run_takes_any_number_of_files_in_bounded_deliveries(spark, tmp_path):
+    assert sorted(land(spark, tmp_path, [list(FILES)], files_at_once=2)) == sorted(COUNTS)
+    assert len(list((tmp_path / "out" / "files").glob("delivery=*"))) == 3
+
+
 def test_later_delivery_adds_typed_rows_to_its_day(spark, tmp_path):
     names = list(FILES)
     land(spark, tmp_path, [names[:1], names[1:2]])
