@@ -36,6 +36,23 @@ def test_line_rules_equal_plain_counts(spark):
     assert Counter(map(tuple, found)) == Counter(expected)
 
 
+def test_common_lines_are_taken_out_of_the_texts(spark):
+    rows = corpus(4)
+    hosts = ("a", "b", None)
+    parts = [re.findall(r"[^\n]*\n|[^\n]+$", t or "") for _, t in rows]
+    per_host, host_size = Counter(), Counter(hosts[k % 3] for k in range(len(rows)))
+    for k, own in enumerate(parts):
+        per_host.update({(hosts[k % 3], tuple(w)) for x in own if (w := words_of(x))})
+    expected = []
+    for k, (doc_id, text) in enumerate(rows):
+        n = [per_host[hosts[k % 3], tuple(words_of(x))] for x in parts[k]]
+        kept = [x for x, n in zip(parts[k], n) if n < 3 or n <= 0.1 * host_size[hosts[k % 3]]]
+        expected.append((doc_id, hosts[k % 3], 7, None if text is None else "".join(kept), len(n) - len(kept)))
+    found = line_frequency.remove_common_lines(frame(spark, rows, hosts), most_share=0.1, least_documents=3)
+    assert Counter(tuple(r) for r in found.select("doc_id", "source", "row", "text", "n_common_lines").collect()) == Counter(expected)
+    assert sum(r[-1] for r in expected) > 20
+
+
 def test_repeated_line_windows(spark):
     rows = corpus(6)
     key = lambda r: (r[0] is not None, r[0] or 0)
@@ -133,6 +150,6 @@ def test_quality_is_learnt_from_labels(spark):
     assert {r.score for r in quality_trees.score_quality(frame(spark, rows), labels.where("false")).collect()} == {0.5}
 
 
-@pytest.mark.parametrize("run", [line_frequency.judge, remove_repeated_lines, secrets.find_secrets])
+@pytest.mark.parametrize("run", [line_frequency.judge, line_frequency.remove_common_lines, remove_repeated_lines, secrets.find_secrets])
 def test_empty_tables(spark, run):
     assert run(frame(spark, [])).count() == 0
