@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
@@ -88,6 +89,13 @@ def page_record(page_id: int | None, url: str | None, payload: bytes, response:
                              "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"}, http)
 
 
+def arrow_uri(folder: str) -> str:
+    """A folder as Arrow names it: Hadoop's ``s3a`` is ``s3`` there, and a bare path needs a scheme."""
+    if "://" in folder:
+        return re.sub("^s3[an]://", "s3://", folder)
+    return f"file://{folder.removeprefix('file:')}"
+
+
 def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataFrame:
     """Write ``pages`` (page_id, url, html) as archives into ``folder``; returns their paths.
 
@@ -102,7 +110,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
             .withColumn("response", F.when(~F.col("page_id").eqNullSafe(F.col("response")), F.col("response"))))
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder if "://" in folder else f"file://{folder.removeprefix('file:')}")
+        store, root = fs.FileSystem.from_uri(arrow_uri(folder))
         path, out = f"{root}/{uuid.uuid4().hex}.warc.gz", None
         for batch in slices(batches, "payload"):
             out = out or store.open_output_stream(path, compression=None)
@@ -123,7 +131,7 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
     """
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, _ = fs.FileSystem.from_uri(folder if "://" in folder else f"file://{folder.removeprefix('file:')}")
+        store, _ = fs.FileSystem.from_uri(arrow_uri(folder))
         for path in (p for batch in batches for p in batch.column("path").to_pylist()):
             with store.open_input_stream(path, compression=None) as source:
                 rows, size = [], 0

@@ -10,7 +10,7 @@ import pytest
 
 from shoplake.llm.queries import URL_RULES
 from shoplake.llm.url_templates import judge_urls, with_host_and_path, with_templates
-from shoplake.llm.warc import Records, archive_round_trip, page_record
+from shoplake.llm.warc import Records, archive_round_trip, arrow_uri, page_record
 
 SCHEMA = "page_id long, url string, html string, path string, host string, response long"
 
@@ -36,6 +36,11 @@ def test_archives_round_trip(spark):
     assert archive_round_trip(pages(spark, [])).count() == 0
 
 
+def test_folders_have_the_schemes_that_arrow_knows():
+    named = {"/a/b": "file:///a/b", "file:/a": "file:///a", "file:///a": "file:///a", "s3a://b/s3a://c": "s3://b/s3a://c", "hdfs://n/a": "hdfs://n/a"}
+    assert {folder: arrow_uri(folder) for folder in named} == named
+
+
 def test_damaged_archives_are_noticed():
     archive = page_record(1, "u", b"one", None) + page_record(2, "u", b"two", 1)
     assert [h["WARC-Type"] for h, _ in Records(io.BytesIO(archive))] == ["response", "revisit"]
