@@ -45,6 +45,12 @@ def test_dependencies_equal_those_of_a_search_in_python(spark, seed):
     breaking = Counter((r.determinant, r.dependent) for r in breaking_rows(table, columns, holding, ["row"]).collect())
     assert breaking == Counter({(own, other): n for own, other, _, n in found if n})
 
+    # Values with more rows than a task takes are counted otherwise.
+    few, again = column_dependencies(table, columns, task_rows=20)
+    assert {tuple(r) for r in few.collect()} == found
+    split = Counter((r.determinant, r.dependent) for r in breaking_rows(table, columns, again, ["row"], task_rows=20).collect())
+    assert split == breaking
+
 
 def test_tables_without_dependencies(spark):
     for rows in ([], [(1, 2)], [(1, 2), (1, 2)]):
