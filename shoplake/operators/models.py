@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,47 +21,103 @@ from shoplake.functions.text import label
 from shoplake.functions.timeparse import parse_instant, utc_date
 from shoplake.operators.ordering import dense_index
 from shoplake.operators.quality import valid_clicks, valid_transactions
+from shoplake.session import checkpoint_root
 
 # Basket items handled by one pair-generating task; larger baskets are split.
 PAIR_CHUNK_ITEMS = 2000
+#: Baskets with more items than this, and than a hundredth of all, aren't written out as pairs.
+LARGE_BASKET = 500
+#: Items on each side of a table of pairs, and buyers looked at together.
+TILE_ITEMS, TILE_BUYERS = 1000, 4096
+PAIR_COLUMNS = ["item_a", "item_b", "users", "support_a", "support_b"]
 
 
 def item_pairs_bought_together(transactions: DataFrame, min_users: int = 3,
-                               chunk_items: int = PAIR_CHUNK_ITEMS) -> DataFrame:
+                               chunk_items: int = PAIR_CHUNK_ITEMS, large_basket: int | None = None) -> DataFrame:
     """Unordered item pairs in the baskets of at least ``min_users`` users,
     with their supports and lift.
 
     Items bought by fewer than ``min_users`` users can't be in such a pair and
-    are pruned first. Pair generation is split so no task handles more than
-    ``chunk_items`` squared pairs: a basket larger than ``chunk_items`` (a
-    reseller's) is hashed into chunks, and each pair of chunks is joined in
-    its own task, so every unordered pair is still produced exactly once.
+    are pruned first. The pairs of most baskets are written out and counted. A
+    basket larger than ``chunk_items`` is hashed into chunks for that, and each
+    pair of chunks is joined in its own task, so every unordered pair is still
+    produced exactly once.
+
+    Baskets of more than ``large_basket`` items (a reseller's) would give more
+    pairs than all others. Their items are laid out in square tables instead,
+    where a product of matrices tells how many of these buyers have each pair.
     """
+    checkpoint_root(transactions.sparkSession)
     baskets = (valid_transactions(transactions)
                .where(F.col("user_id").isNotNull() & F.col("item_id").isNotNull())
-               .select("user_id", "item_id").distinct())
-    support = baskets.groupBy("item_id").agg(F.count(F.lit(1)).alias("support"))
+               .select("user_id", "item_id").distinct().checkpoint(eager=True))
+    support = baskets.groupBy("item_id").agg(F.count(F.lit(1)).alias("support")).where(F.col("support") >= min_users)
     n_users = baskets.select("user_id").distinct().count()
-    frequent = baskets.join(support.where(F.col("support") >= min_users), "item_id", "left_semi")
-    sizes = frequent.groupBy("user_id").agg(
-        F.ceil(F.count(F.lit(1)) / F.lit(chunk_items)).cast("int").alias("_chunks"))
-    items = frequent.join(sizes, "user_id").withColumn(
-        "_chunk", F.pmod(F.xxhash64("item_id"), F.col("_chunks")).cast("int"))
-    left = items.select("user_id", F.col("item_id").alias("_l"), F.col("_chunk").alias("_ca"),
-                        F.explode(F.sequence(F.col("_chunk"), F.col("_chunks") - 1)).alias("_cb"))
-    right = items.select("user_id", F.col("item_id").alias("_r"), F.col("_chunk").alias("_cb"),
-                         F.explode(F.sequence(F.lit(0), F.col("_chunk"))).alias("_ca"))
-    pairs = (left.join(right, ["user_id", "_ca", "_cb"])
-             .where((F.col("_ca") < F.col("_cb")) | (F.col("_l") < F.col("_r")))
-             .select("user_id", F.least("_l", "_r").alias("item_a"), F.greatest("_l", "_r").alias("item_b")))
-    counted = (pairs.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("users"))
-               .where(F.col("users") >= min_users))
-    sa = support.select(F.col("item_id").alias("item_a"), F.col("support").alias("support_a"))
-    sb = support.select(F.col("item_id").alias("item_b"), F.col("support").alias("support_b"))
-    return (counted.join(sa, "item_a").join(sb, "item_b")
-            .select("item_a", "item_b", "users", "support_a", "support_b",
-                    (F.col("users") * F.lit(float(n_users)) / (F.col("support_a") * F.col("support_b")))
-                    .alias("lift")))
+    frequent = baskets.join(support, "item_id", "left_semi")
+    if large_basket is None:
+        large_basket = max(LARGE_BASKET, support.count() // 100)
+    sizes = frequent.groupBy("user_id").agg(F.count(F.lit(1)).alias("_size"))
+    buyers = dense_index(sizes.where(F.col("_size") > large_basket), "user_id", "_buyer")
+    of_large = frequent.join(buyers, "user_id").groupBy("item_id").agg(F.collect_list("_buyer").alias("buyers"))
+    # Items of large baskets have numbers from 0, others negative ones.
+    items = (support.join(dense_index(support, "item_id", "_i"), "item_id").join(of_large, "item_id", "left")
+             .select("item_id", "support", "buyers", F.when(F.col("buyers").isNull(), -1 - F.col("_i")).otherwise(F.col("_i")).alias("no"))
+             .checkpoint(eager=True))
+    laid_out = items.where("no >= 0")
+    n_buyers, tiles = buyers.count(), 1 + laid_out.count() // TILE_ITEMS
+
+    chunks = sizes.where(F.col("_size") <= large_basket).select(
+        "user_id", F.ceil(F.col("_size") / F.lit(chunk_items)).cast("int").alias("_chunks"))
+    rows = frequent.join(chunks, "user_id").join(items.select("item_id", "no"), "item_id").withColumn(
+        "_chunk", F.pmod(F.xxhash64("no"), F.col("_chunks")).cast("int"))
+    left = rows.select("user_id", F.col("no").alias("_l"), F.col("_chunk").alias("_ca"),
+                       F.explode(F.sequence(F.col("_chunk"), F.col("_chunks") - 1)).alias("_cb"))
+    right = rows.select("user_id", F.col("no").alias("_r"), F.col("_chunk").alias("_cb"),
+                        F.explode(F.sequence(F.lit(0), F.col("_chunk"))).alias("_ca"))
+    counted = (left.join(right, ["user_id", "_ca", "_cb"])
+               .where((F.col("_ca") < F.col("_cb")) | (F.col("_l") < F.col("_r")))
+               .groupBy(F.least("_l", "_r").alias("a"), F.greatest("_l", "_r").alias("b")).agg(F.count(F.lit(1)).alias("users")))
+
+    a, b = (items.select(F.col("no").alias(x), F.col("item_id").alias(f"item_{x}"), F.col("support").alias(f"support_{x}")) for x in "ab")
+    plain = counted.where((F.col("a") < 0) & (F.col("users") >= min_users)).join(a, "a").join(b, "b").select(PAIR_COLUMNS)
+
+    # Each pair of tiles is a table; the pairs counted so far are added to it.
+    side = {x: F.col(x) % tiles for x in "ab"}
+    turned = side["a"] > side["b"]
+    added = counted.where("a >= 0").select(
+        F.least(*side.values()).alias("ta"), F.greatest(*side.values()).alias("tb"),
+        F.when(turned, F.col("b")).otherwise(F.col("a")).alias("a"), F.when(turned, F.col("a")).otherwise(F.col("b")).alias("b"), "users")
+    own = F.col("no") % tiles
+    tabled = laid_out.select("*", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))).alias("_t")).select(
+        F.least(own, "_t").alias("ta"), F.greatest(own, "_t").alias("tb"), "no", "item_id", "support", "buyers")
+
+    def pairs_of_tiles(key: tuple, pairs: pa.Table, met: pa.Table) -> pa.Table:
+        met = met.sort_by("no").combine_chunks()
+        no, bought = met.column("no").to_numpy(), met.column("buyers").combine_chunks()
+        sides = [np.flatnonzero(no % tiles == t.as_py()) for t in key]
+        item, buyer = np.repeat(np.arange(len(no)), bought.value_lengths().to_numpy()), bought.flatten().to_numpy()
+        users = np.zeros((len(sides[0]), len(sides[1])), np.int64)
+        for first in range(0, n_buyers, TILE_BUYERS):
+            now = (buyer >= first) & (buyer < first + TILE_BUYERS)
+            has = np.zeros((len(no), min(TILE_BUYERS, n_buyers - first)), np.float32)
+            has[item[now], buyer[now] - first] = 1
+            users += (has[sides[0]] @ has[sides[1]].T).astype(np.int64)
+        places = [np.searchsorted(no[s], pairs.column(x).to_numpy()) for s, x in zip(sides, "ab")]
+        users[places[0], places[1]] += pairs.column("users").to_numpy()
+        if key[0] == key[1]:
+            users = np.triu(users, 1)
+        found = np.nonzero(users >= min_users)
+        ends = [met.select(["item_id", "support"]).take(pa.array(s[f])) for s, f in zip(sides, found)]
+        return pa.table([ends[0][0], ends[1][0], pa.array(users[found]), ends[0][1], ends[1][1]], names=PAIR_COLUMNS)
+
+    tables = added.groupBy("ta", "tb").cogroup(tabled.groupBy("ta", "tb")).applyInArrow(
+        pairs_of_tiles, "item_a string, item_b string, users long, support_a long, support_b long")
+    pairs, ordered = plain.unionAll(tables), F.col("item_a") < F.col("item_b")
+    return pairs.select(
+        F.least("item_a", "item_b").alias("item_a"), F.greatest("item_a", "item_b").alias("item_b"), "users",
+        F.when(ordered, F.col("support_a")).otherwise(F.col("support_b")).alias("support_a"),
+        F.when(ordered, F.col("support_b")).otherwise(F.col("support_a")).alias("support_b"),
+        (F.col("users") * F.lit(float(n_users)) / (F.col("support_a") * F.col("support_b"))).alias("lift"))
 
 
 def buyer_features(clicks: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -105,7 +163,6 @@ def user_segments(clicks: DataFrame, transactions: DataFrame, k: int = 4, seed:
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
-    from shoplake.session import checkpoint_root
     checkpoint_root(clicks.sparkSession)
     feats = buyer_features(clicks, transactions).checkpoint(eager=True)
     vec = VectorAssembler(inputCols=["x1", "x2", "x3"], outputCol="features").transform(feats)

@@ -8,6 +8,7 @@ import math
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from shoplake.datasets import CLICKS_SCHEMA, TRANSACTIONS_SCHEMA
@@ -94,11 +95,14 @@ def made_up_baskets(seed=8):
     return rows + rows[:10]
 
 
-def test_item_pairs_match_brute_force_with_chunked_baskets(spark):
+@pytest.mark.parametrize("large_basket", [None, 12, 3])
+def test_item_pairs_match_brute_force_with_chunked_baskets(spark, monkeypatch, large_basket):
+    monkeypatch.setattr(models, "TILE_ITEMS", 10)
+    monkeypatch.setattr(models, "TILE_BUYERS", 4)
     rows = made_up_baskets()
     df = spark.createDataFrame(rows, TRANSACTIONS_SCHEMA)
     got = {(r.item_a, r.item_b): (r.users, r.support_a, r.support_b, round(r.lift, 9))
-           for r in models.item_pairs_bought_together(df, chunk_items=7).collect()}
+           for r in models.item_pairs_bought_together(df, chunk_items=7, large_basket=large_basket).collect()}
     baskets = {}
     for r in rows:
         baskets.setdefault(r[1], set()).add(r[2])
