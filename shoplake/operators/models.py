@@ -261,7 +261,9 @@ def purchase_propensity(clicks: DataFrame, train_share: float = 0.8) -> DataFram
     from pyspark.ml.functions import vector_to_array
 
     names = ["early_clicks", "early_pages", "early_views", "early_carts", "early_checkout"]
-    feats = session_features(clicks).withColumn("label", F.col("purchased").cast("double"))
+    checkpoint_root(clicks.sparkSession)
+    # Sessions are built once, not again for the cutoff, the training and the scores.
+    feats = session_features(clicks).withColumn("label", F.col("purchased").cast("double")).checkpoint(eager=True)
     cutoff = feats.select(F.unix_micros("session_start").cast("double").alias("t")).approxQuantile(
         "t", [train_share], 0.001)
     cut = cutoff[0] if cutoff else float("inf")

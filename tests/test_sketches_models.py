@@ -186,3 +186,9 @@ def test_anomaly_scores_flag_far_off_totals(spark):
     out = models.transaction_anomaly_scores(spark.createDataFrame(rows, TRANSACTIONS_SCHEMA))
     top = out.orderBy(F.desc("score")).first()
     assert top.transaction_id == "BAD" and top.flagged
+
+
+def test_sessions_are_built_once_for_training_and_scores(spark):
+    clicks = [(f"E{i}", f"U{i % 9}", "/", "purchase" if i % 4 == 0 else "view", f"2026-03-{1 + i % 20:02d}T{i % 24:02d}:00:00Z") for i in range(200)]
+    scores = models.purchase_propensity(spark.createDataFrame(clicks, CLICKS_SCHEMA))
+    assert "Window" not in scores._jdf.queryExecution().optimizedPlan().toString()
