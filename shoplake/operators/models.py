@@ -9,6 +9,7 @@ logistic and linear regression); only model parameters of fixed size
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -210,16 +211,17 @@ def item_recommendations(transactions: DataFrame, top: int = 10, rank: int = 16,
               .groupBy("user_id", "item_id").agg(F.count(F.lit(1)).cast("float").alias("rating")))
     users = dense_index(bought, "user_id", "u")
     items = dense_index(bought, "item_id", "i")
-    ratings = bought.join(users, "user_id").join(items, "item_id")
+    ratings = bought.join(users, "user_id").join(items, "item_id").checkpoint(eager=True)  # read many times
     als = ALS(rank=rank, implicitPrefs=True, userCol="u", itemCol="i", ratingCol="rating",
               coldStartStrategy="drop", seed=seed, maxIter=10, regParam=0.05)
     model = als.fit(ratings)
     # What a user already bought goes before the ranking, so a list must be longer by that many items.
+    # Users with up to 20, 40, 80 and so on get lists of their own length, not of that of the largest buyer.
     counts = ratings.groupBy("u").agg(F.count(F.lit(1)).alias("n"))
-    most = counts.agg(F.max("n")).first()[0] or 0
-    recs = model.recommendForUserSubset(counts.where(F.col("n") <= FEW_ITEMS), top + FEW_ITEMS)
-    if most > FEW_ITEMS:
-        recs = recs.unionAll(model.recommendForUserSubset(counts.where(F.col("n") > FEW_ITEMS), top + most))
+    doubled = F.greatest(F.lit(0), F.ceil(F.log2(F.col("n") / FEW_ITEMS))).cast("int")
+    most = {0: 0} | {r.d: r.most for r in counts.groupBy(doubled.alias("d")).agg(F.max("n").alias("most")).collect()}
+    lists = [model.recommendForUserSubset(counts.where(doubled == d), top + (most[d] if d else FEW_ITEMS)) for d in sorted(most)]
+    recs = reduce(DataFrame.unionAll, lists)
     recs = recs.select("u", F.posexplode("recommendations").alias("_p", "_r"))
     recs = recs.select("u", F.col("_r.i").alias("i"), F.col("_r.rating").alias("score"))
     recs = recs.join(ratings.select("u", "i"), ["u", "i"], "left_anti")

@@ -188,6 +188,22 @@ def test_anomaly_scores_flag_far_off_totals(spark):
     assert top.transaction_id == "BAD" and top.flagged
 
 
+def test_recommendation_lists_are_as_long_as_their_users_need(spark, monkeypatch):
+    from pyspark.ml.recommendation import ALSModel
+    asked, plain = [], ALSModel.recommendForUserSubset
+
+    def noted(self, users, length):
+        asked.append((max((r.n for r in users.collect()), default=0), length))
+        return plain(self, users, length)
+
+    monkeypatch.setattr(ALSModel, "recommendForUserSubset", noted)
+    bought = {"RESELLER": 200, "A": 30, "B": 3, "C": 5}
+    rows = [(f"{u}{i}", u, f"I{i}", "books", 1.0, 1, 1.0, "USD", "card", None) for u, n in bought.items() for i in range(n)]
+    recs = models.item_recommendations(spark.createDataFrame(rows, TRANSACTIONS_SCHEMA)).collect()
+    assert sorted(asked) == [(5, 30), (30, 40), (200, 210)]
+    assert Counter(r.user_id for r in recs) == {"A": 10, "B": 10, "C": 10}
+
+
 def test_sessions_are_built_once_for_training_and_scores(spark):
     clicks = [(f"E{i}", f"U{i % 9}", "/", "purchase" if i % 4 == 0 else "view", f"2026-03-{1 + i % 20:02d}T{i % 24:02d}:00:00Z") for i in range(200)]
     scores = models.purchase_propensity(spark.createDataFrame(clicks, CLICKS_SCHEMA))
