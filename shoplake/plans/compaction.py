@@ -16,6 +16,8 @@ those of a short time then lie in few row groups, and the rest is skipped.
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,12 +47,17 @@ def interleaved(a: Column, b: Column) -> Column:
     return both
 
 
-def laid_out(rows: DataFrame) -> DataFrame:
+def text_by_day(rows: DataFrame) -> Counter[dt.date]:
+    """The text bytes of each arrival day of ``rows``: one number per calendar day."""
+    text = sum((F.coalesce(F.octet_length(c), F.lit(0)) for c in ("event_id", "user_id", "page", "action")), F.lit(8))
+    return Counter(dict(map(tuple, rows.groupBy("arrival_date").agg(F.sum(text)).collect())))
+
+
+def laid_out(rows: DataFrame, text: Counter[dt.date]) -> DataFrame:
     """``rows`` (clicks with ``arrival_date``) dealt to files and ordered for lookups, a text of half a gigabyte per file."""
     minute = (F.coalesce(F.hour("ts") * 60 + F.minute("ts"), F.lit(0)) * (1 << BITS) / 1440).cast("int")
     placed = rows.withColumn("user_slot", user_slot(F.col("user_id"))).withColumn("place", interleaved(F.col("user_slot"), minute))
-    text = sum((F.coalesce(F.octet_length(c), F.lit(0)) for c in ("event_id", "user_id", "page", "action")), F.lit(8))
-    files = rows.groupBy("arrival_date").agg((1 + F.floor(F.sum(text) / FILE_TEXT)).alias("files"))  # one row a day
+    files = rows.sparkSession.createDataFrame([(day, 1 + size // FILE_TEXT) for day, size in text.items()], "arrival_date date, files long")
     dealt = placed.join(F.broadcast(files), "arrival_date").withColumn("file", F.floor(F.col("place") * F.col("files") / (1 << 2 * BITS)))
     return dealt.repartition("arrival_date", "file").sortWithinPartitions("arrival_date", "place").drop("files", "file", "place")
 
@@ -76,12 +83,14 @@ def start_compaction(small_files: DataFrame, root: str, checkpoint: str, row_gro
     def compact(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         fresh = batch.select(*columns, "arrival_date")
-        days = {r[0] for r in fresh.select("arrival_date").distinct().collect()}  # calendar days, a bounded list
-        for day, folder in newest_versions(spark, root, before=batch_id).items():
-            if day in days:
-                fresh = fresh.unionByName(spark.read.schema(COMPACTED).parquet(folder).select(*columns, F.lit(day).alias("arrival_date")))
+        text = text_by_day(fresh)  # small files are opened twice: here and when their rows are written
+        older = [spark.read.schema(COMPACTED).parquet(folder).select(*columns, F.lit(day).alias("arrival_date"))
+                 for day, folder in newest_versions(spark, root, before=batch_id).items() if day in text]
+        if older:
+            earlier = reduce(DataFrame.unionByName, older)
+            fresh, text = fresh.unionByName(earlier), text + text_by_day(earlier)
         # A static overwrite marks the whole version as complete at its end.
-        (laid_out(fresh).write.mode("overwrite").option("partitionOverwriteMode", "static").option("parquet.block.size", row_group)
+        (laid_out(fresh, text).write.mode("overwrite").option("partitionOverwriteMode", "static").option("parquet.block.size", row_group)
          .partitionBy("arrival_date").parquet(f"{root}/version={batch_id}"))
 
     return with_trigger(small_files.writeStream.foreachBatch(compact).option("checkpointLocation", checkpoint), None).start()
